@@ -51,9 +51,14 @@ def bottleneck_stages(intervals: DataFrame, key: str = "order_id") -> DataFrame:
 
 
 def bottleneck_stages_extended(intervals: DataFrame, key: str = "order_id",
-                               excluded: tuple[str, ...] = NON_WORK_STAGES) -> DataFrame:
-    """Longest interval with a known duration per key, with its hours."""
-    b = intervals.groupBy(key).agg(bottleneck_agg(require_successor=False, excluded=excluded).alias("_b"))
+                               excluded: tuple[str, ...] = NON_WORK_STAGES,
+                               require_successor: bool = False) -> DataFrame:
+    """Longest candidate interval per key, with its hours.
+
+    By default candidates need a known duration; with ``require_successor``
+    they need a next stage instead, and unknown durations rank last.
+    """
+    b = intervals.groupBy(key).agg(bottleneck_agg(require_successor, excluded).alias("_b"))
     return b.filter(F.col("_b").isNotNull()).select(
         key, F.col("_b.stage").alias("bottleneck_stage"), F.col("_b.hours").alias("bottleneck_hours")
     )
