@@ -36,11 +36,19 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     A cluster names a shared folder there; ``fallback`` is used only when the
     setting is unset (local runs and tests), and is then set on the context.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if current:
         return current
     if fallback is None:
         raise ValueError("spark.checkpoint.dir is unset and no fallback folder was given")
-    spark.sparkContext.setCheckpointDir(fallback)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    return fallback
+    sc.setCheckpointDir(fallback)
+    return sc.getCheckpointDir() or fallback
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's outputs under the shared checkpoint folder."""
+    import uuid
+
+    base = checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/stagewise/{name}/{uuid.uuid4().hex}"

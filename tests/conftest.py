@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from stagewise.session import build_session
+from stagewise.session import build_session, checkpoint_dir
 
 
 def data_root() -> str:
@@ -20,9 +20,7 @@ def spark():
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.driver.memory": "4g",
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     yield session
 
 
