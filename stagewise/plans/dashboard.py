@@ -111,3 +111,39 @@ SELECT selection_id, order_id, buyer_name AS buyer, region, fulfillment_team AS
        was_backordered AS backordered
 FROM sel_rows
 """
+
+
+def selection_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily fact order counts within each saved filter set."""
+    return S.daily_volume(*_inputs(spark, data_dir))
+
+
+SELECTION_DAILY_VOLUME_SQL = f"""
+WITH {FACT_CTE},{SELECTION_CTE}
+SELECT selection_id, order_date::DATE AS order_day, count(*)::BIGINT AS orders
+FROM sel_rows WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def selection_sla_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active orders by priority and SLA verdict within each saved filter set."""
+    return S.sla_status_counts(*_inputs(spark, data_dir))
+
+
+SELECTION_SLA_STATUS_COUNTS_SQL = f"""
+WITH {FACT_CTE},{SELECTION_CTE}
+SELECT selection_id, priority, sla_stage AS sla_status, count(*)::BIGINT AS count
+FROM sel_rows WHERE was_cancelled = 0 AND priority IS NOT NULL AND sla_stage IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def selection_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active orders per product category within each saved filter set."""
+    return S.category_counts(*_inputs(spark, data_dir))
+
+
+SELECTION_CATEGORY_COUNTS_SQL = f"""
+WITH {FACT_CTE},{SELECTION_CTE}
+SELECT selection_id, product_category AS category, count(*)::BIGINT AS orders
+FROM sel_rows WHERE was_cancelled = 0 AND product_category IS NOT NULL GROUP BY 1, 2
+"""

@@ -37,3 +37,65 @@ CASES = [
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name, fn, sql):
     assert_same(fn(spark, odd), odd, sql)
+
+
+EXTRA = [
+    ("selection_daily_volume", D.selection_daily_volume, D.SELECTION_DAILY_VOLUME_SQL),
+    ("selection_sla_status_counts", D.selection_sla_status_counts, D.SELECTION_SLA_STATUS_COUNTS_SQL),
+    ("selection_category_counts", D.selection_category_counts, D.SELECTION_CATEGORY_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", EXTRA, ids=[c[0] for c in EXTRA])
+def test_selection_breakdowns_match_reference(spark, odd, name, fn, sql):
+    assert_same(fn(spark, odd), odd, sql)
+
+
+def _rank_ok(values, v, q):
+    n = len(values)
+    lo = sum(1 for x in values if x < v)
+    hi = sum(1 for x in values if x <= v)
+    return v in values and lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_approx_ship_time_quantiles_within_rank_error(spark, odd):
+    from stagewise.plans import core
+
+    fact = core.fact_order_performance(spark, odd).collect()
+    by_team = {}
+    for r in fact:
+        if r["fulfillment_team"] is not None and r["time_to_ship_hours"] is not None:
+            by_team.setdefault(r["fulfillment_team"], []).append(r["time_to_ship_hours"])
+    got = {r["team"]: r for r in A.approx_ship_time_quantiles(spark, odd).collect()}
+    assert set(got) == set(by_team)
+    for team, vals in by_team.items():
+        r = got[team]
+        assert r["orders"] == len(vals)
+        for col, q in (("p50_hours", 0.5), ("p90_hours", 0.9), ("p99_hours", 0.99)):
+            assert _rank_ok(vals, r[col], q), (team, col)
+
+
+def test_approx_distinct_buyers_within_five_percent(spark, odd):
+    from stagewise.plans import core
+
+    exact = {}
+    for r in core.fact_order_performance(spark, odd).collect():
+        if r["region"] is not None:
+            exact.setdefault(r["region"], set()).add(r["buyer_name"])
+    for r in A.approx_distinct_buyers(spark, odd).collect():
+        n = len(exact[r["region"]])
+        assert abs(r["buyers"] - n) <= 0.05 * n
+
+
+def test_approx_stage_dwell_quantiles_within_rank_error(spark, odd):
+    from stagewise.plans import core
+
+    by_stage = {}
+    for r in core.stage_intervals(spark, odd).collect():
+        if r["hours_in_stage"] is not None and r["from_stage"] in (
+                "Received", "Confirmed", "Processing", "Picking", "Packed", "Shipped", "Delivered"):
+            by_stage.setdefault(r["from_stage"], []).append(r["hours_in_stage"])
+    for r in A.approx_stage_dwell_quantiles(spark, odd).collect():
+        vals = by_stage[r["stage"]]
+        assert r["intervals"] == len(vals)
+        assert _rank_ok(vals, r["p50_hours"], 0.5) and _rank_ok(vals, r["p95_hours"], 0.95)
