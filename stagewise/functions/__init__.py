@@ -2,6 +2,7 @@
 
 from stagewise.functions.scalars import (
     MICROS_PER_HOUR,
+    add_hours,
     floor_div,
     from_hundredths,
     hours_2dp,
@@ -11,6 +12,7 @@ from stagewise.functions.scalars import (
     mean_hundredths_2dp,
     mean_hundredths_whole,
     micros_between,
+    order_label,
     pct_1dp,
     round_half_away,
     tenths_from_hundredths,
@@ -18,6 +20,7 @@ from stagewise.functions.scalars import (
 
 __all__ = [
     "MICROS_PER_HOUR",
+    "add_hours",
     "floor_div",
     "from_hundredths",
     "hours_2dp",
@@ -27,6 +30,7 @@ __all__ = [
     "mean_hundredths_2dp",
     "mean_hundredths_whole",
     "micros_between",
+    "order_label",
     "pct_1dp",
     "round_half_away",
     "tenths_from_hundredths",

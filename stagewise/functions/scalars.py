@@ -24,6 +24,8 @@ __all__ = [
     "mean_hundredths_whole",
     "mean_hundredths_2dp",
     "tenths_from_hundredths",
+    "add_hours",
+    "order_label",
 ]
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -98,3 +100,14 @@ def mean_hundredths_2dp(sum_h, count) -> Column:
 def tenths_from_hundredths(h) -> Column:
     """A 2-decimal hour value, given in hundredths, rounded half away from zero to 1 decimal."""
     return round_half_away(_c(h).cast("long"), 10) / F.lit(10.0)
+
+
+def add_hours(ts, hours) -> Column:
+    """A zone-less time moved by a (fractional) number of hours, to the microsecond."""
+    h = F.lit(hours) if not isinstance(hours, Column) else hours
+    return F.timestamp_add("MICROSECOND", F.round(h * MICROS_PER_HOUR).cast("long"), _c(ts))
+
+
+def order_label(n, width: int = 5) -> Column:
+    """'ORD-' and the number zero-padded to ``width`` digits; longer numbers are kept whole."""
+    return F.format_string(f"ORD-%0{width}d", _c(n))

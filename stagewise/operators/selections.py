@@ -164,3 +164,36 @@ def order_detail(fact: DataFrame, selections: DataFrame, labels: bool = False) -
 def detail_export_rows(fact: DataFrame, selections: DataFrame) -> DataFrame:
     """The nine detail columns under their original names, for CSV export."""
     return selected_rows(fact, selections).select("selection_id", *[src for src, _, _ in DETAIL_COLUMNS])
+
+
+def active_rows(fact: DataFrame) -> DataFrame:
+    """Rows of orders never cancelled; a fact without ``was_cancelled`` counts as all active."""
+    if "was_cancelled" not in fact.columns:
+        return fact
+    return fact.filter(F.coalesce(F.col("was_cancelled"), F.lit(0)) == 0)
+
+
+def filter_dimensions(fact: DataFrame, regions=None, priorities=None, teams=None) -> DataFrame:
+    """Keep rows whose region, priority and team are in the given lists (None = no restriction)."""
+    out = fact
+    for col, values in (("region", regions), ("priority", priorities), ("fulfillment_team", teams)):
+        if values is not None:
+            out = out.filter(F.col(col).isin(list(values))) if values else out.filter(F.lit(False))
+    return out
+
+
+def filter_date_range(fact: DataFrame, date_from=None, date_to=None) -> DataFrame:
+    """Keep order days between two dates, both inclusive, as range predicates Parquet can push down."""
+    out = fact
+    if date_from is not None:
+        out = out.filter(F.col("order_date") >= F.lit(date_from).cast("date").cast("timestamp_ntz"))
+    if date_to is not None:
+        out = out.filter(F.col("order_date") < F.date_add(F.lit(date_to).cast("date"), 1).cast("timestamp_ntz"))
+    return out
+
+
+def normalize_sla_column(fact: DataFrame) -> DataFrame:
+    """Expose the verdict as ``sla_status``, keeping an existing ``sla_status`` column."""
+    if "sla_status" in fact.columns or "sla_stage" not in fact.columns:
+        return fact
+    return fact.withColumnRenamed("sla_stage", "sla_status")
