@@ -39,7 +39,11 @@ def order_summary(log: DataFrame, skew: SkewConfig = DEFAULT_SKEW) -> DataFrame:
     ``_bn`` is the bottleneck among intervals with a successor; ``_bk`` among
     intervals with a known duration (it carries the hours too).
     """
-    iv = intervals_with_order(log, ORDER_LOG, skew)
+    return summary_from_intervals(intervals_with_order(log, ORDER_LOG, skew))
+
+
+def summary_from_intervals(iv: DataFrame) -> DataFrame:
+    """``order_summary`` over intervals from ``eventlog.intervals_with_order``."""
     return iv.groupBy("order_id").agg(
         *milestone_aggs("from_stage", "entered_at"),
         *flag_aggs("from_stage"),
@@ -63,7 +67,17 @@ def _active_orders(headers: DataFrame, log: DataFrame, skew: SkewConfig) -> Data
 
 def fact_order_performance(headers: DataFrame, log: DataFrame, skew: SkewConfig = DEFAULT_SKEW) -> DataFrame:
     """The 17-column fact; unshipped orders and unknown priorities get the default rules."""
-    rows = _active_orders(headers, log, skew).select("*", *elapsed_columns())
+    return _fact_rows(_active_orders(headers, log, skew))
+
+
+def fact_from_intervals(headers: DataFrame, iv: DataFrame) -> DataFrame:
+    """The 17-column fact from already computed intervals, so callers can share one interval pass."""
+    summary = summary_from_intervals(iv)
+    return _fact_rows(headers.select(*ORDER_COLUMNS).join(summary.filter(F.col("was_cancelled") == 0), "order_id"))
+
+
+def _fact_rows(active: DataFrame) -> DataFrame:
+    rows = active.select("*", *elapsed_columns())
     rows = rows.withColumn("sla_stage", sla_stage_default())
     return rows.select(
         *ORDER_COLUMNS[:6], "order_value_usd", "total_units", "order_date",

@@ -6,8 +6,9 @@ sort time, or a prefix of the id when the time is null); bucket sizes are
 counted with a partial aggregation, their running offsets are computed on that
 small table, and each row's position is its offset plus its row number within
 its bucket. The offsets table holds one row per bucket, bounded by the time
-span in hours plus the number of id prefixes; it is broadcast only when a
-count shows it is small, and joined by shuffle otherwise.
+span in hours plus the number of id prefixes. It is joined without a hint:
+adaptive execution measures it at run time and broadcasts it when it is small,
+and keeps a shuffle join otherwise, without computing the input twice.
 """
 
 from __future__ import annotations
@@ -15,9 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BUCKETS = 200_000
-
-
 def position_desc_time(df: DataFrame, ts: str, tie: str, name: str = "position",
                        id_prefix: int = 8) -> DataFrame:
     """Add ``name``: 1-based place when sorted by ``ts`` descending (nulls last), then ``tie`` ascending."""
@@ -31,8 +29,6 @@ def position_desc_time(df: DataFrame, ts: str, tie: str, name: str = "position",
     order = [F.col("_bnull").asc(), F.col("_bhour").desc(), F.col("_bpre").asc()]
     w_all = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*bucket_cols, F.coalesce(F.sum("_n").over(w_all), F.lit(0)).alias("_off"))
-    n_buckets = offsets.count()
-    offsets = F.broadcast(offsets) if n_buckets <= MAX_BROADCAST_BUCKETS else offsets
     w = Window.partitionBy(*bucket_cols).orderBy(F.col(ts).desc_nulls_last(), F.col(tie).asc_nulls_last())
     ranked = b.withColumn("_lrn", F.row_number().over(w))
     return ranked.join(offsets, bucket_cols, "left").withColumn(

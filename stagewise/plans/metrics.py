@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagewise.operators import bottleneck as B
 from stagewise.operators import eventlog as E
+from stagewise.operators import fact as FT
 from stagewise.operators import metrics as M
 from stagewise.operators import timeline as TL
 from stagewise.operators.ordering import position_desc_time
@@ -178,9 +179,9 @@ FROM v
 
 def team_stage_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and candidate stage: mean hours spent there and orders it bottlenecked."""
-    log = T.status_log(spark, data_dir)
-    cands = B.bottleneck_candidates(E.intervals_with_order(log))
-    return M.team_stage_bottlenecks(fact(spark, data_dir), cands)
+    iv = E.intervals_with_order(T.status_log(spark, data_dir).select("order_id", "stage", "timestamp"))
+    fact_rows = FT.fact_from_intervals(T.order_headers(spark, data_dir), iv)
+    return M.team_stage_bottlenecks(fact_rows, B.bottleneck_candidates(iv))
 
 
 TEAM_STAGE_BOTTLENECKS_SQL = f"""
@@ -203,8 +204,9 @@ FROM s LEFT JOIN b USING (team, stage)
 
 def region_transit_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean shipment-to-delivery hours per region for fact orders."""
-    iv = E.stage_intervals(T.status_log(spark, data_dir))
-    return M.region_transit_hours(fact(spark, data_dir), iv)
+    iv = E.intervals_with_order(T.status_log(spark, data_dir).select("order_id", "stage", "timestamp"))
+    fact_rows = FT.fact_from_intervals(T.order_headers(spark, data_dir), iv)
+    return M.region_transit_hours(fact_rows, iv)
 
 
 REGION_TRANSIT_HOURS_SQL = f"""
