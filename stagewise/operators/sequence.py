@@ -28,18 +28,31 @@ def _epoch_ntz() -> Column:
 class SkewConfig:
     """When and how finely a hot key is split.
 
-    hot_rows: a key with at least this many rows is split.
+    hot_rows: a key with at least this many rows is split. One task sorts a
+        few million rows in seconds, so only keys well beyond that are worth
+        the extra stitching work.
     max_keys: at most this many of the largest keys are split; their
         parameters are collected to the driver, so this bounds that list.
     slice_rows: target rows per slice of a hot key.
     max_slices: bound on the total number of slices over all hot keys, which
         bounds the broadcast stitching table.
+    sample_rows: expected sampled rows of a key exactly at ``hot_rows``. Hot
+        keys are found in a seeded Bernoulli sample of fraction
+        ``sample_rows / hot_rows``, so the detection pass shuffles a small
+        fraction of the log; at fraction 1 the counts are exact.
+    seed: seed of that sample, so reruns pick the same keys.
     """
 
-    hot_rows: int = 50_000
+    hot_rows: int = 2_000_000
     max_keys: int = 64
-    slice_rows: int = 20_000
+    slice_rows: int = 1_000_000
     max_slices: int = 100_000
+    sample_rows: int = 400
+    seed: int = 17
+
+    @property
+    def sample_fraction(self) -> float:
+        return min(1.0, self.sample_rows / self.hot_rows)
 
 
 DEFAULT_SKEW = SkewConfig()
@@ -53,30 +66,39 @@ def micros_since_epoch(ts) -> Column:
 def hot_key_slices(df: DataFrame, keys: list[str], ts: str, skew: SkewConfig) -> DataFrame | None:
     """Slice parameters for the largest keys, or None when no key is hot.
 
-    Runs one partially aggregated count per key and brings back at most
-    ``skew.max_keys`` rows.
+    Counts keys in a seeded sample (partially aggregated, so the shuffle
+    carries at most one row per sampled key and task) and brings back at most
+    ``skew.max_keys`` rows. With sampling, a key is taken when its sampled
+    count reaches half the expected count at the threshold, so a key at the
+    threshold is missed only with negligible probability; keys somewhat below
+    it may be split too, which changes no result. Sampled time bounds are
+    estimates, so ``sequence`` clamps slice numbers into range.
     """
     spark = df.sparkSession
+    fraction = skew.sample_fraction
+    sampled = df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction, seed=skew.seed)
+    cutoff = skew.hot_rows if fraction >= 1.0 else max(1, math.ceil(skew.hot_rows * fraction / 2))
     stats = (
-        df.groupBy(*keys)
+        sampled.groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("_cnt"),
             F.min(micros_since_epoch(ts)).alias("_t0"),
             F.max(micros_since_epoch(ts)).alias("_t1"),
         )
-        .filter(F.col("_cnt") >= skew.hot_rows)
+        .filter(F.col("_cnt") >= cutoff)
         .orderBy(F.desc("_cnt"), *keys)
         .limit(skew.max_keys)
         .collect()
     )
     if not stats:
         return None
-    total = sum(r["_cnt"] for r in stats)
+    estimates = [r["_cnt"] / fraction for r in stats]
+    total = sum(estimates)
     key_fields = [f for f in df.schema.fields if f.name in keys]
     rows = []
-    for r in stats:
-        want = math.ceil(r["_cnt"] / skew.slice_rows)
-        share = max(1, (skew.max_slices * r["_cnt"]) // total)
+    for r, est in zip(stats, estimates):
+        want = math.ceil(est / skew.slice_rows)
+        share = max(1, int(skew.max_slices * est // total))
         k = max(1, min(want, share))
         t0 = r["_t0"] if r["_t0"] is not None else 0
         span = (r["_t1"] - t0 + 1) if r["_t1"] is not None else 1
@@ -118,10 +140,18 @@ def sequence(
         F.when(F.col("_k").isNull(), F.lit(0))
         .when(F.col(ts).isNull(), F.lit(-1))
         .otherwise(
-            F.floor(
-                (micros_since_epoch(ts) - F.col("_t0")).cast("double") / F.col("_span").cast("double")
-                * F.col("_k").cast("double")
-            ).cast("long")
+            # Clamped: times outside the (possibly sampled) bounds go to the end slices,
+            # which keeps slice numbers monotone in time and null times first.
+            F.least(
+                F.greatest(
+                    F.floor(
+                        (micros_since_epoch(ts) - F.col("_t0")).cast("double") / F.col("_span").cast("double")
+                        * F.col("_k").cast("double")
+                    ).cast("long"),
+                    F.lit(0).cast("long"),
+                ),
+                F.col("_k") - 1,
+            )
         ),
     ).drop("_t0", "_span")
 

@@ -11,6 +11,8 @@ from stagewise.sources import tables as T
 from tests.oracle import assert_same
 
 TINY = SkewConfig(hot_rows=40, max_keys=8, slice_rows=25, max_slices=400)
+# Detects hot keys in a 10% sample, so counts and time bounds are estimates.
+SAMPLED = SkewConfig(hot_rows=2000, max_keys=8, slice_rows=500, max_slices=400, sample_rows=200)
 
 
 def _same(a, b):
@@ -50,3 +52,15 @@ def test_partition_count_does_not_change_results(spark, sf001):
     a = FT.fact_order_performance(T.order_headers(spark, sf001), log)
     b = FT.fact_order_performance(T.order_headers(spark, sf001).repartition(3), log.repartition(11))
     _same(a, b)
+
+
+def test_sampled_detection_splits_and_matches(spark, odd):
+    from stagewise.operators.sequence import hot_key_slices
+
+    log = T.status_log(spark, odd)
+    slices = hot_key_slices(log, ["order_id"], "timestamp", SAMPLED).collect()
+    assert [r["order_id"] for r in slices] == ["ORD-000000000"] and slices[0]["_k"] > 5
+    _same(E.stage_intervals(log, skew=SAMPLED), E.stage_intervals(log, skew=None))
+    _same(E.ranked_logs(log, skew=SAMPLED), E.ranked_logs(log, skew=None))
+    iv = E.intervals_with_order(log, skew=SAMPLED)
+    assert_same(B.ranked_stages(iv, skew=SAMPLED), odd, core.RANKED_STAGES_SQL)
