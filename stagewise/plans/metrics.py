@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewise.operators import bottleneck as B
+from stagewise.operators import drivers as D
 from stagewise.operators import eventlog as E
 from stagewise.operators import fact as FT
 from stagewise.operators import metrics as M
@@ -218,6 +219,66 @@ GROUP BY f.region
 """
 
 
+def stage_dwell_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and work stage: mean dwell hours next to all teams' mean, to spot a slow team."""
+    iv = E.intervals_with_order(T.status_log(spark, data_dir).select("order_id", "stage", "timestamp"))
+    fact_rows = FT.fact_from_intervals(T.order_headers(spark, data_dir), iv)
+    return D.stage_dwell_by_team(fact_rows, iv)
+
+
+_MEAN_2DP = "CASE WHEN {n} > 0 THEN (sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})))::DOUBLE / 100 END"
+
+STAGE_DWELL_BY_TEAM_SQL = f"""
+WITH {FACT_CTE}, po AS (
+    SELECT f.fulfillment_team AS team, i.order_id, i.from_stage AS stage, count(*) AS n, sum(i.h) AS hs
+    FROM iv i JOIN fact f USING (order_id)
+    WHERE f.fulfillment_team IS NOT NULL AND i.h IS NOT NULL
+      AND i.from_stage IN ('Received', 'Confirmed', 'Processing', 'Picking', 'Packed', 'Shipped')
+    GROUP BY 1, 2, 3
+), ts AS (
+    SELECT team, stage, count(*) AS orders, sum(n) AS visits, sum(hs) AS hs FROM po GROUP BY 1, 2
+), st AS (
+    SELECT stage, sum(visits) AS all_n, sum(hs) AS all_hs FROM ts GROUP BY 1
+)
+SELECT team, stage, orders::BIGINT AS orders, visits::BIGINT AS visits,
+       {_MEAN_2DP.format(s='hs', n='visits')} AS avg_hours,
+       {_MEAN_2DP.format(s='all_hs', n='all_n')} AS all_teams_avg_hours,
+       CASE WHEN all_hs <> 0 THEN (hs::DOUBLE / visits::DOUBLE) / (all_hs::DOUBLE / all_n::DOUBLE) END AS ratio_to_all
+FROM ts JOIN st USING (stage)
+"""
+
+
+def sla_breach_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per SLA verdict and stage: hours spent before shipment and each stage's share of them."""
+    iv = E.intervals_with_order(T.status_log(spark, data_dir).select("order_id", "stage", "timestamp"))
+    verdicts = D.shipped_verdicts(T.order_headers(spark, data_dir), iv)
+    return D.sla_breach_drivers(verdicts, iv)
+
+
+SLA_BREACH_DRIVERS_SQL = f"""
+WITH {FACT_CTE}, sh AS (
+    SELECT f.order_id, f.sla_stage, t.shipped_at
+    FROM fact f JOIN tl t USING (order_id) WHERE t.shipped_at IS NOT NULL
+), vo AS (
+    SELECT sla_stage, count(*) AS verdict_orders FROM sh GROUP BY 1
+), pre AS (
+    SELECT s.sla_stage, i.order_id, i.from_stage AS stage, sum(i.h) AS hs
+    FROM iv i JOIN sh s USING (order_id)
+    WHERE i.h IS NOT NULL AND i.from_stage IS NOT NULL AND i.exited_at <= s.shipped_at
+    GROUP BY 1, 2, 3
+), ps AS (
+    SELECT sla_stage, stage, count(*) AS orders, sum(hs) AS hs FROM pre GROUP BY 1, 2
+), vt AS (
+    SELECT sla_stage, sum(hs) AS total_hs FROM ps GROUP BY 1
+)
+SELECT ps.sla_stage AS sla_status, stage, orders::BIGINT AS orders, verdict_orders::BIGINT AS verdict_orders,
+       hs::DOUBLE / 100 AS total_hours,
+       {_MEAN_2DP.format(s='hs', n='verdict_orders')} AS avg_hours_per_order,
+       CASE WHEN total_hs <> 0 THEN hs::DOUBLE / total_hs::DOUBLE END AS share_of_time
+FROM ps JOIN vo USING (sla_stage) JOIN vt USING (sla_stage)
+"""
+
+
 def monthly_sla_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time rate per order month and SLA tier."""
     return M.monthly_sla_trend(fact(spark, data_dir))

@@ -18,6 +18,8 @@ CASES = [
     ("filter_options", Q.filter_options, Q.FILTER_OPTIONS_SQL),
     ("team_stage_bottlenecks", Q.team_stage_bottlenecks, Q.TEAM_STAGE_BOTTLENECKS_SQL),
     ("region_transit_hours", Q.region_transit_hours, Q.REGION_TRANSIT_HOURS_SQL),
+    ("stage_dwell_by_team", Q.stage_dwell_by_team, Q.STAGE_DWELL_BY_TEAM_SQL),
+    ("sla_breach_drivers", Q.sla_breach_drivers, Q.SLA_BREACH_DRIVERS_SQL),
     ("monthly_sla_trend", Q.monthly_sla_trend, Q.MONTHLY_SLA_TREND_SQL),
     ("team_priority_sla_matrix", Q.team_priority_sla_matrix, Q.TEAM_PRIORITY_SLA_MATRIX_SQL),
     ("backorder_impact", Q.backorder_impact, Q.BACKORDER_IMPACT_SQL),
