@@ -17,7 +17,7 @@ from stagewise.functions.scalars import (
     mean_hundredths,
     micros_between,
 )
-from stagewise.operators.eventlog import PLAN_STAGES, stage_position
+from stagewise.operators.eventlog import PLAN_STAGES, last_in_log_order, stage_position
 from stagewise.operators.metrics import hundredths
 
 MAX_BROADCAST_IDS = 1_000_000
@@ -57,18 +57,21 @@ def transition_counts(intervals: DataFrame, key: str = "order_id", key_count: st
     )
 
 
-def open_orders_snapshot(headers: DataFrame, intervals: DataFrame, as_of) -> DataFrame:
-    """Orders with a header and a log, never shipped nor cancelled, with their last stage and age."""
-    per_order = intervals.groupBy("order_id").agg(
-        F.max_by(F.struct(F.col("from_stage").alias("stage"), F.col("entered_at").alias("ts")), F.col("_rn"))
-        .alias("_last"),
-        F.count_if(F.col("from_stage") == "Shipped").alias("_ship"),
-        F.count_if(F.col("from_stage") == "Cancelled").alias("_cancel"),
-    ).filter((F.col("_ship") == 0) & (F.col("_cancel") == 0))
+def open_orders_snapshot(headers: DataFrame, log: DataFrame, as_of) -> DataFrame:
+    """Orders with a header and a log, never shipped nor cancelled, with their last stage and age.
+
+    The last row per order comes from one aggregation over log-order keys, so
+    the log is not sorted.
+    """
+    base = log.select("order_id", "stage", "timestamp")
+    per_order = last_in_log_order(base, ["stage", "timestamp"], extra=(
+        F.count_if(F.col("stage") == "Shipped").alias("_ship"),
+        F.count_if(F.col("stage") == "Cancelled").alias("_cancel"),
+    )).filter((F.col("_ship") == 0) & (F.col("_cancel") == 0))
     as_of_col = F.lit(as_of).cast("timestamp_ntz")
     return headers.select("order_id", "priority", "fulfillment_team", "order_date").join(per_order, "order_id").select(
         "order_id", "priority", "fulfillment_team",
-        F.col("_last.stage").alias("current_stage"), F.col("_last.ts").alias("last_event_at"),
+        F.col("_last.stage").alias("current_stage"), F.col("_last.timestamp").alias("last_event_at"),
         hours_2dp(F.col("order_date"), as_of_col).alias("age_hours"),
     )
 

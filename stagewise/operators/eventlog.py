@@ -74,6 +74,23 @@ def ranked_logs(log: DataFrame, spec: LogSpec = ORDER_LOG, skew: SkewConfig = DE
     return seq.select(spec.key, spec.stage, spec.ts, F.col("_rn").cast("int").alias("rn"))
 
 
+def last_in_log_order(log: DataFrame, carry: list[str], spec: LogSpec = ORDER_LOG,
+                      extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Per key, ``_last``: a struct of the ``carry`` columns of the key's last row in log order.
+
+    ``extra`` aggregates are computed in the same pass.
+
+    One partial-plus-final aggregation with ``max_by`` over the log-order sort
+    keys, so it needs no sort of the log and a huge key is combined map-side.
+    Rows tied on every sort key agree on stage and time, so ties do not matter
+    for those columns.
+    """
+    keyed, order = with_log_order(log, spec)
+    return keyed.groupBy(spec.key).agg(
+        F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.struct(*order)).alias("_last"), *extra
+    )
+
+
 def intervals_with_order(log: DataFrame, spec: LogSpec = ORDER_LOG, skew: SkewConfig = DEFAULT_SKEW) -> DataFrame:
     """Stage intervals that keep the log-order position ``_rn`` and hundredths ``_h``.
 

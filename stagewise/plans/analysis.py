@@ -170,7 +170,7 @@ FROM iv WHERE from_stage IS NOT NULL AND to_stage IS NOT NULL GROUP BY 1, 2
 
 def open_orders_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Orders neither shipped nor cancelled, with their current stage and age at ``as_of``."""
-    return A.open_orders_snapshot(T.order_headers(spark, data_dir), _intervals(spark, data_dir), as_of)
+    return A.open_orders_snapshot(T.order_headers(spark, data_dir), _log(spark, data_dir), as_of)
 
 
 OPEN_ORDERS_SNAPSHOT_SQL = f"""
