@@ -25,6 +25,12 @@ FACT_COLUMNS = (
     "time_to_deliver_hours", "was_backordered", "was_cancelled", "sla_stage", "sla_breached",
     "bottleneck_stage",
 )
+FACT_SCHEMA = (
+    "order_id string, buyer_name string, region string, fulfillment_team string, priority string, "
+    "product_category string, order_value_usd double, total_units bigint, order_date timestamp_ntz, "
+    "time_to_confirm_hours double, time_to_ship_hours double, time_to_deliver_hours double, "
+    "was_backordered int, was_cancelled int, sla_stage string, sla_breached int, bottleneck_stage string"
+)
 FACT_EXTENDED_COLUMNS = (
     "order_id", "buyer_name", "region", "fulfillment_team", "priority", "product_category",
     "order_date", "order_value_usd", "total_units", "confirmed_at", "shipped_at", "delivered_at",
@@ -70,6 +76,16 @@ def fact_order_performance(headers: DataFrame, log: DataFrame, skew: SkewConfig
     return _fact_rows(_active_orders(headers, log, skew))
 
 
+def order_states(headers: DataFrame, log: DataFrame, skew: SkewConfig = DEFAULT_SKEW) -> DataFrame:
+    """The 17 fact columns for every order with a header and a log, cancelled ones included.
+
+    Cancelled orders carry ``was_cancelled = 1``; keeping them lets a store of
+    per-order states drop them by a filter instead of a delete.
+    """
+    summary = order_summary(log.select("order_id", "stage", "timestamp"), skew)
+    return _fact_rows(headers.select(*ORDER_COLUMNS).join(summary, "order_id", "inner"))
+
+
 def fact_from_intervals(headers: DataFrame, iv: DataFrame) -> DataFrame:
     """The 17-column fact from already computed intervals, so callers can share one interval pass."""
     summary = summary_from_intervals(iv)

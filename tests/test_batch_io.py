@@ -158,18 +158,66 @@ def test_filtered_export_has_one_output_per_selection(spark, odd, scratch):
         assert first_lines and all(x == ",".join(BT.FILTERED_EXPORT_COLUMNS) for x in first_lines)
 
 
+def _slice(log, lower, upper):
+    from pyspark.sql import functions as F
+
+    cond = F.col("loaded_at") <= F.lit(upper)
+    return log.filter(cond if lower is None else cond & (F.col("loaded_at") > F.lit(lower)))
+
+
 def test_incremental_merges_equal_rebuild_and_are_idempotent(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
     headers, log = T.order_headers(spark, sf001), T.status_log(spark, sf001)
     cuts = slice_bounds(log, 3)
-    got = incremental_upsert(spark, headers, log, scratch, cuts)
+    store = FactStore(spark, os.path.join(scratch, "store"))
+    lower = None
+    for k, upper in enumerate(cuts, start=1):
+        store.merge(headers, _slice(log, lower, upper), k)
+        want_k = FT.fact_order_performance(headers, log.filter(F.col("loaded_at") <= F.lit(upper)))
+        got_k = store.read_fact()
+        assert got_k.exceptAll(want_k).count() == 0 and want_k.exceptAll(got_k).count() == 0
+        lower = upper
     want = FT.fact_order_performance(headers, log)
+    # Rerunning an earlier slice after later ones, and the last one again, leave the same table.
+    store.merge(headers, _slice(log, cuts[0], cuts[1]), 2)
+    store.merge(headers, _slice(log, cuts[1], cuts[2]), 3)
+    again = store.read_fact()
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+    got = incremental_upsert(spark, headers, log, os.path.join(scratch, "fresh"), cuts)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    store = FactStore(spark, scratch)
+
+
+def test_incremental_merge_drops_an_order_cancelled_later(spark, scratch):
+    import datetime as dt
+
     from pyspark.sql import functions as F
 
-    store.merge(headers, log.filter((F.col("loaded_at") > F.lit(cuts[1])) & (F.col("loaded_at") <= F.lit(cuts[2]))), 3)
-    again = store.read_fact()
-    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
-    partial = store.read_fact(1)
-    want1 = FT.fact_order_performance(headers, log.filter(F.col("loaded_at") <= F.lit(cuts[0])))
-    assert partial.exceptAll(want1).count() == 0 and want1.exceptAll(partial).count() == 0
+    # Made-up orders: A is cancelled by a row that arrives in the second slice; B and C stay; C has no order date.
+    t = dt.datetime(2024, 3, 1, 8, 0)
+    headers = spark.createDataFrame(
+        [("A", "Buyer A", "West", "Team A", "Critical", "Apparel", t, 10.0, 1),
+         ("B", "Buyer B", "West", "Team B", "Standard", "Apparel", t, 20.0, 2),
+         ("C", "Buyer C", "West", "Team C", "Standard", "Apparel", None, 30.0, 3)],
+        "order_id string, buyer_name string, region string, fulfillment_team string, priority string, "
+        "product_category string, order_date timestamp_ntz, order_value_usd double, total_units bigint")
+    h = dt.timedelta(hours=1)
+    rows = [("A", "Received", t, 1), ("A", "Confirmed", t + h, 1), ("B", "Received", t, 1),
+            ("C", "Received", t, 1), ("A", "Cancelled", t + 3 * h, 2), ("B", "Shipped", t + 5 * h, 2)]
+    log = spark.createDataFrame(
+        [(o, s, ts, "status_change", None, t + dt.timedelta(days=d)) for o, s, ts, d in rows],
+        "order_id string, stage string, timestamp timestamp_ntz, event string, notes string, loaded_at timestamp_ntz")
+    store = FactStore(spark, os.path.join(scratch, "store"))
+    cut = t + dt.timedelta(days=1, hours=12)
+    store.merge(headers, log.filter(F.col("loaded_at") <= F.lit(cut)), 1)
+    assert sorted(r["order_id"] for r in store.read_fact().collect()) == ["A", "B", "C"]
+    store.merge(headers, log.filter(F.col("loaded_at") > F.lit(cut)), 2)
+    got = store.read_fact()
+    want = FT.fact_order_performance(headers, log)
+    assert sorted(r["order_id"] for r in got.collect()) == ["B", "C"]
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_empty_store_reads_as_an_empty_fact(spark, scratch):
+    fact = FactStore(spark, os.path.join(scratch, "nothing")).read_fact()
+    assert fact.count() == 0 and tuple(fact.columns) == FT.FACT_COLUMNS
\ No newline at end of file
