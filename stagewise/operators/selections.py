@@ -3,9 +3,13 @@
 A selection keeps fact rows whose region, priority and team are in its lists
 (a null list means no restriction, an empty list keeps nothing) and whose order
 day lies in its inclusive date range. Saved selections are few; their table is
-broadcast after a size check, and every per-selection metric is one partial
-aggregation keyed by selection, so a selection that keeps the whole fact is
-still aggregated map-side.
+broadcast after a size check. Matching a selection is not an equality, so a
+row-level match costs (fact rows x selections). The per-selection metrics avoid
+that: they first aggregate the fact by the filter dimensions, the order day and
+the metric's own keys (one partial aggregation, bounded by distinct value
+combinations rather than by orders), match selections against those groups,
+and add the groups up per selection. Only the row-level outputs (kept rows,
+detail table, export) match rows.
 """
 
 from __future__ import annotations
@@ -39,8 +43,9 @@ def _list_ok(lst: str, value: str) -> Column:
     return F.col(lst).isNull() | F.coalesce(F.array_contains(F.col(lst), F.col(value)), F.lit(False))
 
 
-def keep_condition() -> Column:
-    day = F.to_date(F.col("order_date"))
+def keep_condition(day: Column | None = None) -> Column:
+    """Selection lists and date range against region, priority, team and the order day."""
+    day = F.to_date(F.col("order_date")) if day is None else day
     return (
         _list_ok("regions", "region")
         & _list_ok("priorities", "priority")
@@ -69,10 +74,27 @@ def selection_fact_rows(fact: DataFrame, selections: DataFrame) -> DataFrame:
     return selected_rows(fact, selections).select("selection_id", "order_id")
 
 
-def _per_selection(fact: DataFrame, selections: DataFrame, *aggs: Column) -> DataFrame:
-    """Aggregates per selection, with a row for every selection (empty ones too)."""
-    rows = selected_rows(fact, selections)
-    grouped = rows.groupBy("selection_id").agg(*aggs)
+def selected_groups(fact: DataFrame, selections: DataFrame, keys: list[Column], partials: list[Column]) -> DataFrame:
+    """Partial aggregates of the fact per filter group and ``keys``, repeated for every selection that keeps the group.
+
+    A group is one combination of region, priority, team, order day and
+    ``keys``; every row of a group is kept by the same selections, so summing
+    the ``partials`` of the kept groups per selection equals aggregating the
+    kept rows.
+    """
+    day = F.to_date(F.col("order_date")).alias("_day")
+    grouped = fact.groupBy("region", "priority", "fulfillment_team", day, *keys).agg(*partials)
+    return grouped.join(checked_selections(selections), keep_condition(F.col("_day")), "inner")
+
+
+def _sums(names: list[str]) -> list[Column]:
+    return [F.sum(n).alias(n) for n in names]
+
+
+def _per_selection(fact: DataFrame, selections: DataFrame, **partials: Column) -> DataFrame:
+    """Additive aggregates (counts and sums) per selection, with a row for every selection (empty ones too)."""
+    named = [c.alias(n) for n, c in partials.items()]
+    grouped = selected_groups(fact, selections, [], named).groupBy("selection_id").agg(*_sums(list(partials)))
     return selections.select("selection_id").join(grouped, "selection_id", "left")
 
 
@@ -85,12 +107,12 @@ def dashboard_kpis(fact: DataFrame, selections: DataFrame) -> DataFrame:
     active = _active()
     g = _per_selection(
         fact, selections,
-        F.count(F.lit(1)).alias("_kept"),
-        F.count_if(active).alias("_active"),
-        F.count_if(active & (F.col("sla_stage") == "On-Time")).alias("_on"),
-        F.sum("was_backordered").alias("_bo"),
-        F.sum(F.when(active, hundredths("time_to_deliver_hours"))).alias("_dh"),
-        F.count(F.when(active, F.col("time_to_deliver_hours"))).alias("_dn"),
+        _kept=F.count(F.lit(1)),
+        _active=F.count_if(active),
+        _on=F.count_if(active & (F.col("sla_stage") == "On-Time")),
+        _bo=F.sum("was_backordered"),
+        _dh=F.sum(F.when(active, hundredths("time_to_deliver_hours"))),
+        _dn=F.count(F.when(active, F.col("time_to_deliver_hours"))),
     )
     kept = F.coalesce(F.col("_kept"), F.lit(0))
     return g.select(
@@ -106,9 +128,9 @@ def order_counts(fact: DataFrame, selections: DataFrame) -> DataFrame:
     """All, selected, active and cancelled fact orders per selection."""
     g = _per_selection(
         fact, selections,
-        F.count(F.lit(1)).alias("_kept"),
-        F.count_if(_active()).alias("_active"),
-        F.count_if(F.col("was_cancelled") == 1).alias("_cancelled"),
+        _kept=F.count(F.lit(1)),
+        _active=F.count_if(_active()),
+        _cancelled=F.count_if(F.col("was_cancelled") == 1),
     )
     total = fact.agg(F.count(F.lit(1)).alias("all_orders"))
     return g.join(F.broadcast(total), F.lit(True), "inner").select(
@@ -126,32 +148,33 @@ def on_time_rate_active(fact: DataFrame, selections: DataFrame) -> DataFrame:
 
 def team_ship_time(fact: DataFrame, selections: DataFrame) -> DataFrame:
     """Mean ship hours per team within each selection, with the chart's ascending position."""
-    rows = selected_rows(fact, selections).filter(_active() & F.col("fulfillment_team").isNotNull())
-    g = rows.groupBy("selection_id", F.col("fulfillment_team").alias("team")).agg(
+    rows = fact.filter(_active() & F.col("fulfillment_team").isNotNull())
+    g = selected_groups(rows, selections, [], [
         F.count(F.lit(1)).alias("orders"),
-        mean_hundredths(F.sum(hundredths("time_to_ship_hours")), F.count("time_to_ship_hours")).alias("avg_hours"),
-    )
+        F.sum(hundredths("time_to_ship_hours")).alias("_hs"),
+        F.count("time_to_ship_hours").alias("_hn"),
+    ]).groupBy("selection_id", F.col("fulfillment_team").alias("team")).agg(*_sums(["orders", "_hs", "_hn"]))
+    g = g.select("selection_id", "team", "orders", mean_hundredths(F.col("_hs"), F.col("_hn")).alias("avg_hours"))
     w = Window.partitionBy("selection_id").orderBy(F.col("avg_hours").asc_nulls_last(), F.col("team"))
     return g.withColumn("position", F.row_number().over(w))
 
 
 def daily_volume(fact: DataFrame, selections: DataFrame) -> DataFrame:
-    rows = selected_rows(fact, selections).filter(F.col("order_date").isNotNull())
-    return rows.groupBy("selection_id", F.to_date("order_date").alias("order_day")).agg(
-        F.count(F.lit(1)).alias("orders"))
+    rows = fact.filter(F.col("order_date").isNotNull())
+    g = selected_groups(rows, selections, [], [F.count(F.lit(1)).alias("orders")])
+    return g.groupBy("selection_id", F.col("_day").alias("order_day")).agg(F.sum("orders").alias("orders"))
 
 
 def sla_status_counts(fact: DataFrame, selections: DataFrame) -> DataFrame:
-    rows = selected_rows(fact, selections).filter(
-        _active() & F.col("priority").isNotNull() & F.col("sla_stage").isNotNull())
-    return rows.groupBy("selection_id", "priority", F.col("sla_stage").alias("sla_status")).agg(
-        F.count(F.lit(1)).alias("count"))
+    rows = fact.filter(_active() & F.col("priority").isNotNull() & F.col("sla_stage").isNotNull())
+    g = selected_groups(rows, selections, [F.col("sla_stage").alias("sla_status")], [F.count(F.lit(1)).alias("_n")])
+    return g.groupBy("selection_id", "priority", "sla_status").agg(F.sum("_n").alias("count"))
 
 
 def category_counts(fact: DataFrame, selections: DataFrame) -> DataFrame:
-    rows = selected_rows(fact, selections).filter(_active() & F.col("product_category").isNotNull())
-    return rows.groupBy("selection_id", F.col("product_category").alias("category")).agg(
-        F.count(F.lit(1)).alias("orders"))
+    rows = fact.filter(_active() & F.col("product_category").isNotNull())
+    g = selected_groups(rows, selections, [F.col("product_category").alias("category")], [F.count(F.lit(1)).alias("_n")])
+    return g.groupBy("selection_id", "category").agg(F.sum("_n").alias("orders"))
 
 
 def order_detail(fact: DataFrame, selections: DataFrame, labels: bool = False) -> DataFrame:
