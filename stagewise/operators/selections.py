@@ -21,6 +21,12 @@ from stagewise.functions.scalars import mean_hundredths, mean_hundredths_whole,
 from stagewise.operators.metrics import hundredths
 
 MAX_SELECTIONS = 10_000
+# Bounds for the equi-join path of row-level matches: distinct values of one
+# filter dimension, and allowed (selection, region, priority, team) rows.
+MAX_DIMENSION_VALUES = 1_000
+MAX_COMBINATIONS = 200_000
+# Stands for a null dimension value inside the collected value sets.
+_NULL_MARK = "\u0000null"
 
 DETAIL_COLUMNS = (
     ("order_id", "order_id", "Order"),
@@ -63,15 +69,62 @@ def checked_selections(selections: DataFrame) -> DataFrame:
     return F.broadcast(sel)
 
 
-def selected_rows(fact: DataFrame, selections: DataFrame) -> DataFrame:
-    """(selection_id, fact columns...) for every fact row each selection keeps."""
+def _date_ok(day: Column) -> Column:
+    return (F.col("date_from").isNull() | (day.isNotNull() & (day >= F.col("date_from")))) & (
+        F.col("date_to").isNull() | (day.isNotNull() & (day <= F.col("date_to"))))
+
+
+def _allowed_combinations(values: DataFrame, sel: DataFrame) -> DataFrame | None:
+    """Each selection's allowed (region, priority, team) values, one row per combination.
+
+    A null list allows every value found in ``values``, null included; a given list
+    allows its distinct non-null values. Returns None when the distinct values
+    or the combinations pass their bounds, so callers fall back to matching
+    rows one by one.
+    """
+    dims = (("regions", "region"), ("priorities", "priority"), ("teams", "fulfillment_team"))
+    seen = values.agg(*[F.collect_set(F.coalesce(F.col(c), F.lit(_NULL_MARK))).alias(c) for _, c in dims]).collect()[0]
+    if any(len(seen[c]) > MAX_DIMENSION_VALUES for _, c in dims):
+        return None
+    combos = sel
+    for lst, col in dims:
+        everything = F.array(*[F.lit(None if v == _NULL_MARK else v).cast("string") for v in sorted(seen[col])])
+        given = F.array_distinct(F.filter(F.col(lst), lambda x: x.isNotNull()))
+        combos = combos.withColumn(col, F.explode(F.when(F.col(lst).isNull(), everything).otherwise(given)))
+    combos = combos.select("selection_id", "region", "priority", "fulfillment_team", "date_from", "date_to")
+    if combos.count() > MAX_COMBINATIONS:
+        return None
+    return combos
+
+
+def selected_rows(fact: DataFrame, selections: DataFrame, values: DataFrame | None = None) -> DataFrame:
+    """(selection_id, fact columns...) for every fact row each selection keeps.
+
+    ``values`` is any table whose region, priority and fulfillment_team columns
+    hold every value the fact can hold (the order headers, say); it defaults to
+    the fact, which is cheap when the fact is a stored table.
+
+    Matching rows against list-and-range filters is not an equi-join, so each
+    selection is first expanded into its allowed (region, priority, team)
+    combinations, bounded in count, and broadcast; the fact is then matched by
+    a null-safe hash join and the date range, which costs the fact plus the
+    kept rows rather than (rows x selections). The fact is never shuffled on
+    these few-valued keys. Beyond the bounds, rows are matched one by one.
+    """
     sel = checked_selections(selections)
-    kept = fact.join(sel, keep_condition(), "inner")
-    return kept.select("selection_id", *fact.columns)
+    combos = _allowed_combinations(fact if values is None else values, sel)
+    if combos is None:
+        return fact.join(sel, keep_condition(), "inner").select("selection_id", *fact.columns)
+    c = F.broadcast(combos.select(
+        "selection_id", "date_from", "date_to",
+        *[F.col(d).alias(f"_sel_{d}") for d in ("region", "priority", "fulfillment_team")]))
+    on = [fact[d].eqNullSafe(c[f"_sel_{d}"]) for d in ("region", "priority", "fulfillment_team")]
+    kept = fact.join(c, on, "inner").filter(_date_ok(F.to_date(fact["order_date"])))
+    return kept.select("selection_id", *[fact[col] for col in fact.columns])
 
 
-def selection_fact_rows(fact: DataFrame, selections: DataFrame) -> DataFrame:
-    return selected_rows(fact, selections).select("selection_id", "order_id")
+def selection_fact_rows(fact: DataFrame, selections: DataFrame, values: DataFrame | None = None) -> DataFrame:
+    return selected_rows(fact, selections, values).select("selection_id", "order_id")
 
 
 def selected_groups(fact: DataFrame, selections: DataFrame, keys: list[Column], partials: list[Column]) -> DataFrame:
@@ -177,9 +230,10 @@ def category_counts(fact: DataFrame, selections: DataFrame) -> DataFrame:
     return g.groupBy("selection_id", "category").agg(F.sum("_n").alias("orders"))
 
 
-def order_detail(fact: DataFrame, selections: DataFrame, labels: bool = False) -> DataFrame:
+def order_detail(fact: DataFrame, selections: DataFrame, labels: bool = False,
+                 values: DataFrame | None = None) -> DataFrame:
     """The nine detail columns per kept row; with ``labels`` the columns carry display labels."""
-    rows = selected_rows(fact, selections)
+    rows = selected_rows(fact, selections, values)
     return rows.select("selection_id", *[F.col(src).alias(label if labels else name)
                                          for src, name, label in DETAIL_COLUMNS])
 

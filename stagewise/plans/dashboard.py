@@ -16,7 +16,7 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 def selection_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fact orders each saved filter set keeps."""
-    return S.selection_fact_rows(*_inputs(spark, data_dir))
+    return S.selection_fact_rows(*_inputs(spark, data_dir), values=T.order_headers(spark, data_dir))
 
 
 SELECTION_FACT_ROWS_SQL = f"""
@@ -101,7 +101,7 @@ FROM g
 
 def order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail table's nine columns for every kept row of every saved filter set."""
-    return S.order_detail(*_inputs(spark, data_dir))
+    return S.order_detail(*_inputs(spark, data_dir), values=T.order_headers(spark, data_dir))
 
 
 ORDER_DETAIL_SQL = f"""

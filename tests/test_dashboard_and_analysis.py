@@ -99,3 +99,38 @@ def test_approx_stage_dwell_quantiles_within_rank_error(spark, odd):
         vals = by_stage[r["stage"]]
         assert r["intervals"] == len(vals)
         assert _rank_ok(vals, r["p50_hours"], 0.5) and _rank_ok(vals, r["p95_hours"], 0.95)
+
+
+def test_selection_fallback_matches_equi_join_path(spark, odd, monkeypatch):
+    from stagewise.operators import selections as S
+    from stagewise.plans.core import fact
+    from stagewise.sources import tables as T
+
+    f, sel, headers = fact(spark, odd), T.dashboard_selections(spark, odd), T.order_headers(spark, odd)
+    joined = S.selected_rows(f, sel, headers)
+    monkeypatch.setattr(S, "MAX_COMBINATIONS", 0)
+    looped = S.selected_rows(f, sel, headers)
+    assert joined.count() > 0
+    assert joined.exceptAll(looped).count() == 0 and looped.exceptAll(joined).count() == 0
+
+
+def test_null_inside_a_list_keeps_no_null_rows(spark):
+    import datetime as dt
+
+    from stagewise.operators import selections as S
+
+    # Made-up fact rows and saved filter sets.
+    t = dt.datetime(2024, 5, 1, 9, 0)
+    fact = spark.createDataFrame(
+        [("A", "West", "Critical", "Team A", t), ("B", None, "Critical", "Team A", t),
+         ("C", "East", None, "Team B", None)],
+        "order_id string, region string, priority string, fulfillment_team string, order_date timestamp_ntz")
+    sel = spark.createDataFrame(
+        [(1, ["West", None], None, None, None, None),
+         (2, None, ["Critical", "Critical"], None, dt.date(2024, 5, 1), dt.date(2024, 5, 1)),
+         (3, None, None, None, None, None),
+         (4, [], None, None, None, None)],
+        "selection_id int, regions array<string>, priorities array<string>, teams array<string>, "
+        "date_from date, date_to date")
+    got = sorted((r["selection_id"], r["order_id"]) for r in S.selection_fact_rows(fact, sel).collect())
+    assert got == [(1, "A"), (2, "A"), (2, "B"), (3, "A"), (3, "B"), (3, "C")]
