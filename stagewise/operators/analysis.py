@@ -19,6 +19,7 @@ from stagewise.functions.scalars import (
 )
 from stagewise.operators.eventlog import PLAN_STAGES, last_in_log_order, stage_position
 from stagewise.operators.metrics import hundredths
+from stagewise.operators.sla import limit_hours
 
 MAX_BROADCAST_IDS = 1_000_000
 QUANTILE_ACCURACY = 10_000
@@ -57,8 +58,8 @@ def transition_counts(intervals: DataFrame, key: str = "order_id", key_count: st
     )
 
 
-def open_orders_snapshot(headers: DataFrame, log: DataFrame, as_of) -> DataFrame:
-    """Orders with a header and a log, never shipped nor cancelled, with their last stage and age.
+def _open_orders(headers: DataFrame, log: DataFrame) -> DataFrame:
+    """Orders with a header and a log, never shipped nor cancelled, with ``_last`` (stage, timestamp).
 
     The last row per order comes from one aggregation over log-order keys, so
     the log is not sorted.
@@ -68,14 +69,46 @@ def open_orders_snapshot(headers: DataFrame, log: DataFrame, as_of) -> DataFrame
         F.count_if(F.col("stage") == "Shipped").alias("_ship"),
         F.count_if(F.col("stage") == "Cancelled").alias("_cancel"),
     )).filter((F.col("_ship") == 0) & (F.col("_cancel") == 0))
+    return headers.select("order_id", "priority", "fulfillment_team", "order_date").join(per_order, "order_id")
+
+
+def open_orders_snapshot(headers: DataFrame, log: DataFrame, as_of) -> DataFrame:
+    """Orders with a header and a log, never shipped nor cancelled, with their last stage and age."""
     as_of_col = F.lit(as_of).cast("timestamp_ntz")
-    return headers.select("order_id", "priority", "fulfillment_team", "order_date").join(per_order, "order_id").select(
+    return _open_orders(headers, log).select(
         "order_id", "priority", "fulfillment_team",
         F.col("_last.stage").alias("current_stage"), F.col("_last.timestamp").alias("last_event_at"),
         hours_2dp(F.col("order_date"), as_of_col).alias("age_hours"),
     )
 
 
+def sla_at_risk_orders(headers: DataFrame, log: DataFrame, as_of, warn_hours: int = 12) -> DataFrame:
+    """Open orders judged against their SLA limit at ``as_of``.
+
+    ``limit_hours`` is the tier's ship-time limit (72 for other priorities),
+    ``hours_left`` the limit minus the 2-decimal age. ``sla_risk`` compares
+    the exact age: Overdue past the limit, Due Soon within ``warn_hours`` of
+    it, else On Track; all three are null without an order date.
+    """
+    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    age = micros_between(F.col("order_date"), as_of_col)
+    limit = limit_hours()
+    risk = (
+        F.when(age.isNull(), F.lit(None).cast("string"))
+        .when(age > limit.cast("long") * MICROS_PER_HOUR, F.lit("Overdue"))
+        .when(age > (limit - warn_hours).cast("long") * MICROS_PER_HOUR, F.lit("Due Soon"))
+        .otherwise(F.lit("On Track"))
+    )
+    age_h = hundredths_of_hour(F.col("order_date"), as_of_col)
+    return _open_orders(headers, log).select(
+        "order_id", "priority", "fulfillment_team", F.col("_last.stage").alias("current_stage"),
+        limit.cast("int").alias("limit_hours"),
+        from_hundredths(age_h).alias("age_hours"),
+        from_hundredths(limit.cast("long") * 100 - age_h).alias("hours_left"),
+        risk.alias("sla_risk"),
+    )
+
+
 def repeated_stage_visits(log: DataFrame) -> DataFrame:
     return (
         log.filter(F.col("stage").isNotNull())

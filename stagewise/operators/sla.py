@@ -17,13 +17,19 @@ def _ship_micros(order_date: str, shipped_at: str) -> Column:
     return micros_between(F.col(order_date), F.col(shipped_at))
 
 
-def sla_stage_default(priority: str = "priority", order_date: str = "order_date",
-                      shipped_at: str = "shipped_at") -> Column:
-    """'Breached' over the tier limit (72 h for any other priority), else 'On-Time'."""
+def limit_hours(priority: str = "priority") -> Column:
+    """Ship-time limit of the priority's tier in hours; 72 for any other priority."""
     p = F.col(priority)
     limit = F.lit(DEFAULT_LIMIT_HOURS)
     for tier, hours in SLA_LIMIT_HOURS.items():
         limit = F.when(p == tier, F.lit(hours)).otherwise(limit)
+    return limit
+
+
+def sla_stage_default(priority: str = "priority", order_date: str = "order_date",
+                      shipped_at: str = "shipped_at") -> Column:
+    """'Breached' over the tier limit (72 h for any other priority), else 'On-Time'."""
+    limit = limit_hours(priority)
     over = _ship_micros(order_date, shipped_at) > limit.cast("long") * MICROS_PER_HOUR
     return F.when(over, F.lit("Breached")).otherwise(F.lit("On-Time"))
 

@@ -8,7 +8,7 @@ from stagewise.operators import analysis as A
 from stagewise.operators import eventlog as E
 from stagewise.operators import quality as Qy
 from stagewise.plans.core import fact
-from stagewise.plans.sql_fragments import FACT_CTE, INTERVALS_CTE, STAGE_POSITION, hours
+from stagewise.plans.sql_fragments import FACT_CTE, INTERVALS_CTE, STAGE_POSITION, hours, hund
 from stagewise.sources import tables as T
 
 DEFAULT_AS_OF = "2024-07-04 00:00:00"
@@ -185,6 +185,38 @@ FROM order_headers o JOIN last l USING (order_id)
 """
 
 
+def sla_at_risk_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                       warn_hours: int = 12) -> DataFrame:
+    """Open orders at ``as_of`` with their SLA limit, hours left and risk: Overdue, Due Soon or On Track."""
+    return A.sla_at_risk_orders(T.order_headers(spark, data_dir), _log(spark, data_dir), as_of, warn_hours)
+
+
+_AGE_US = "(epoch_us(TIMESTAMP '" + DEFAULT_AS_OF + "') - epoch_us(o.order_date))"
+_LIMIT = "(CASE o.priority WHEN 'Critical' THEN 24 WHEN 'Expedited' THEN 48 ELSE 72 END)"
+
+SLA_AT_RISK_ORDERS_SQL = f"""
+WITH lg AS (
+    SELECT order_id, stage, timestamp, {STAGE_POSITION.format(c='stage')} AS srank FROM order_status_log
+), ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id
+                                 ORDER BY timestamp DESC NULLS LAST, srank DESC, stage DESC NULLS FIRST) AS r
+    FROM lg
+), open AS (
+    SELECT order_id FROM lg GROUP BY order_id
+    HAVING count(*) FILTER (WHERE stage IN ('Shipped', 'Cancelled')) = 0
+)
+SELECT o.order_id, o.priority, o.fulfillment_team, l.stage AS current_stage,
+       {_LIMIT}::INTEGER AS limit_hours,
+       {hours('o.order_date', "TIMESTAMP '" + DEFAULT_AS_OF + "'")} AS age_hours,
+       ({_LIMIT} * 100 - {hund('o.order_date', "TIMESTAMP '" + DEFAULT_AS_OF + "'")})::DOUBLE / 100 AS hours_left,
+       CASE WHEN o.order_date IS NULL THEN NULL
+            WHEN {_AGE_US} > {_LIMIT} * 3600000000::BIGINT THEN 'Overdue'
+            WHEN {_AGE_US} > ({_LIMIT} - 12) * 3600000000::BIGINT THEN 'Due Soon'
+            ELSE 'On Track' END AS sla_risk
+FROM order_headers o JOIN open USING (order_id) JOIN ranked l ON l.order_id = o.order_id AND l.r = 1
+"""
+
+
 def repeated_stage_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that entered the same stage more than once."""
     return A.repeated_stage_visits(_log(spark, data_dir))

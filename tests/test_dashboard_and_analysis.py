@@ -24,6 +24,7 @@ CASES = [
     ("stage_dwell_summary", A.stage_dwell_summary, A.STAGE_DWELL_SUMMARY_SQL),
     ("stage_transition_counts", A.stage_transition_counts, A.STAGE_TRANSITION_COUNTS_SQL),
     ("open_orders_snapshot", A.open_orders_snapshot, A.OPEN_ORDERS_SNAPSHOT_SQL),
+    ("sla_at_risk_orders", A.sla_at_risk_orders, A.SLA_AT_RISK_ORDERS_SQL),
     ("repeated_stage_visits", A.repeated_stage_visits, A.REPEATED_STAGE_VISITS_SQL),
     ("out_of_order_stages", A.out_of_order_stages, A.OUT_OF_ORDER_STAGES_SQL),
     ("late_arrival_profile", A.late_arrival_profile, A.LATE_ARRIVAL_PROFILE_SQL),
