@@ -92,6 +92,11 @@ def fact_from_intervals(headers: DataFrame, iv: DataFrame) -> DataFrame:
     return _fact_rows(headers.select(*ORDER_COLUMNS).join(summary.filter(F.col("was_cancelled") == 0), "order_id"))
 
 
+def fact_from_state(rows: DataFrame) -> DataFrame:
+    """The 17 fact columns from per-order rows holding header columns, milestones, flags and ``_bn``."""
+    return _fact_rows(rows)
+
+
 def _fact_rows(active: DataFrame) -> DataFrame:
     rows = active.select("*", *elapsed_columns())
     rows = rows.withColumn("sla_stage", sla_stage_default())
