@@ -220,4 +220,41 @@ def test_incremental_merge_drops_an_order_cancelled_later(spark, scratch):
 
 def test_empty_store_reads_as_an_empty_fact(spark, scratch):
     fact = FactStore(spark, os.path.join(scratch, "nothing")).read_fact()
-    assert fact.count() == 0 and tuple(fact.columns) == FT.FACT_COLUMNS
\ No newline at end of file
+    assert fact.count() == 0 and tuple(fact.columns) == FT.FACT_COLUMNS
+
+def test_incremental_merge_appends_in_order_rows_and_rebuilds_late_ones(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    # Made-up order log: A gets in-order rows in every slice; B gets a late row that falls inside its
+    # stored history in slice 3; C appears only in slice 2.
+    t = dt.datetime(2024, 4, 2, 8, 0)
+    h = dt.timedelta(hours=1)
+    headers = spark.createDataFrame(
+        [(o, f"Buyer {o}", "West", "Team C", "Critical", "Apparel", t, 10.0, 1) for o in "ABC"],
+        "order_id string, buyer_name string, region string, fulfillment_team string, priority string, "
+        "product_category string, order_date timestamp_ntz, order_value_usd double, total_units bigint")
+    rows = [
+        ("A", "Received", t, 1), ("A", "Confirmed", t + 2 * h, 1), ("B", "Received", t, 1),
+        ("B", "Picking", t + 9 * h, 1),
+        ("A", "Processing", t + 3 * h, 2), ("A", "Picking", t + 30 * h, 2), ("C", "Received", t + h, 2),
+        ("A", "Packed", t + 31 * h, 3), ("A", "Shipped", t + 40 * h, 3), ("B", "Confirmed", t + 4 * h, 3),
+    ]
+    log = spark.createDataFrame(
+        [(o, s, ts, "status_change", None, t + dt.timedelta(days=k)) for o, s, ts, k in rows],
+        "order_id string, stage string, timestamp timestamp_ntz, event string, notes string, loaded_at timestamp_ntz")
+    store = FactStore(spark, os.path.join(scratch, "store"))
+    for k in (1, 2, 3):
+        store.merge(headers, log.filter(F.col("loaded_at") == F.lit(t + dt.timedelta(days=k))), k)
+        want = FT.fact_order_performance(headers, log.filter(F.col("loaded_at") <= F.lit(t + dt.timedelta(days=k))))
+        got = store.read_fact()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    by_id = {r["order_id"]: r for r in store.read_fact().collect()}
+    assert by_id["A"]["bottleneck_stage"] == "Processing" and by_id["A"]["sla_stage"] == "Breached"
+    assert by_id["B"]["bottleneck_stage"] == "Confirmed"
+    # Replaying slice 2 after slice 3 changes nothing.
+    store.merge(headers, log.filter(F.col("loaded_at") == F.lit(t + dt.timedelta(days=2))), 2)
+    again = store.read_fact()
+    want = FT.fact_order_performance(headers, log)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
