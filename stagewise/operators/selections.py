@@ -88,7 +88,8 @@ def _allowed_combinations(values: DataFrame, sel: DataFrame) -> DataFrame | None
         return None
     combos = sel
     for lst, col in dims:
-        everything = F.array(*[F.lit(None if v == _NULL_MARK else v).cast("string") for v in sorted(seen[col])])
+        everything = F.array(*[F.lit(None if v == _NULL_MARK else v).cast("string")
+                                for v in sorted(seen[col])]).cast("array<string>")
         given = F.array_distinct(F.filter(F.col(lst), lambda x: x.isNotNull()))
         combos = combos.withColumn(col, F.explode(F.when(F.col(lst).isNull(), everything).otherwise(given)))
     combos = combos.select("selection_id", "region", "priority", "fulfillment_team", "date_from", "date_to")
