@@ -48,3 +48,32 @@ def test_daily_and_category_counts_sum_to_fact(spark, sf001):
     dated = sum(r["orders"] for r in Q.daily_volume(spark, sf001).collect())
     cats = sum(r["orders"] for r in Q.orders_by_category(spark, sf001).collect())
     assert dated <= total and cats <= total and dated > 0.99 * total
+
+
+def test_breach_drivers_count_time_up_to_the_first_shipment(spark):
+    import datetime as dt
+
+    from stagewise.operators import drivers as D
+    from stagewise.operators import eventlog as E
+
+    # Made-up orders: A (Critical) ships after 30 h and breaches; B (Standard) ships after 10 h.
+    t = dt.datetime(2024, 2, 1, 0, 0)
+    h = dt.timedelta(hours=1)
+    headers = spark.createDataFrame(
+        [("A", "Critical", t), ("B", "Standard", t)], "order_id string, priority string, order_date timestamp_ntz")
+    log = spark.createDataFrame(
+        [("A", "Received", t), ("A", "Processing", t + 2 * h), ("A", "Shipped", t + 30 * h),
+         ("A", "Shipped", t + 31 * h), ("A", "Delivered", t + 50 * h),
+         ("B", "Received", t), ("B", "Processing", t + 4 * h), ("B", "Shipped", t + 10 * h)],
+        "order_id string, stage string, timestamp timestamp_ntz")
+    iv = E.intervals_with_order(log)
+    got = {(r["sla_status"], r["stage"]): r for r in
+           D.sla_breach_drivers(D.shipped_verdicts(headers, iv), iv).collect()}
+    # Intervals ending at or before the first shipment count; later ones (Shipped -> Shipped, -> Delivered) do not.
+    assert set(got) == {("Breached", "Received"), ("Breached", "Processing"),
+                        ("On-Time", "Received"), ("On-Time", "Processing")}
+    a = got[("Breached", "Processing")]
+    assert (a["orders"], a["verdict_orders"], a["total_hours"], a["avg_hours_per_order"]) == (1, 1, 28.0, 28.0)
+    assert abs(a["share_of_time"] - 28 / 30) < 1e-12
+    b = got[("On-Time", "Received")]
+    assert (b["total_hours"], b["share_of_time"]) == (4.0, 0.4)
