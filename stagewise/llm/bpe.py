@@ -58,11 +58,15 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def rank_table(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}
+
+
 class Codec:
     """Encodes and decodes texts by a rank file's content; ids are little-endian unsigned 32-bit integers."""
 
     def __init__(self, ranks: bytes):
-        self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines()) if t}
+        self.ranks = rank_table(ranks)
         self.known: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT)
         self.whole = tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
@@ -127,8 +131,10 @@ class Codec:
         return out
 
 
-# A worker process keeps its codec, and the pieces it has learned, from task to task.
-codec = lru_cache(maxsize=1)(Codec)
+@lru_cache(maxsize=1)
+def codec(ranks: bytes) -> Codec:
+    """A worker process keeps its codec, and the pieces it has learned, from task to task."""
+    return Codec(ranks)
 
 
 def chunks(texts: list[str], most_chars: int = CHUNK_CHARS) -> Iterator[tuple[int, list[str]]]:

@@ -1,6 +1,6 @@
 """Toxicity scores by votes of the nearest labelled examples.
 
-Terms that tell the classes apart are chosen from a bounded sample of labelled
+Terms that mark toxic texts are chosen from a bounded sample of labelled
 documents. Every document becomes a TF-IDF vector over these terms, with document
 frequencies from the whole corpus. The examples' vectors form an inverted index
 whose postings are cut into blocks; a block's largest weight per term bounds the
@@ -28,9 +28,9 @@ NEIGHBOURS = 15
 BLOCK = 64
 PRIOR_WEIGHT = 1.0
 THRESHOLD = 0.7
-# Terms must be more frequent in one class by this many standard errors and by this factor (of odds).
+# Terms must be more frequent in toxic texts by this many standard errors and by this factor (of odds).
 CLEAR, FACTOR = 3.0, 8.0
-# They must also occur in this share of the class's documents, which leaves out words of a few copied texts.
+# They must also occur in this share of them, which leaves out words of a few copied texts.
 COMMON = 0.01
 
 
@@ -49,7 +49,7 @@ def term_counts(text: str | None) -> dict[str, int]:
 
 
 def choose_terms(examples: DataFrame, most: int = TERMS) -> list[str]:
-    """The terms whose document frequency differs most between the classes of ``examples(text, example_label)``."""
+    """The terms that mark the toxic texts of ``examples(text, example_label)`` most clearly."""
 
     def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -63,11 +63,11 @@ def choose_terms(examples: DataFrame, most: int = TERMS) -> list[str]:
     if total is None:
         return []
     logit = lambda k, n: F.log((F.col(k) + 0.5) / (n + 0.5 - F.col(k)))
-    apart = F.abs(logit("pos", total.pos) - logit("neg", total.neg))
+    apart = logit("pos", total.pos) - logit("neg", total.neg)
     error = F.sqrt(1 / (F.col("pos") + 0.5) + 1 / (F.col("neg") + 0.5))
-    shares = F.col("pos") / max(total.pos, 1), F.col("neg") / max(total.neg, 1)
+    share = F.col("pos") / max(total.pos, 1)
     best = counts.where((F.col("term") != "") & (apart >= CLEAR * error) & (apart >= float(np.log(FACTOR)))
-                        & (F.greatest(*shares) >= COMMON)).withColumn("gap", F.abs(shares[0] - shares[1]))
+                        & (share >= COMMON)).withColumn("gap", share - F.col("neg") / max(total.neg, 1))
     return sorted(r.term for r in best.orderBy(F.desc("gap"), "term").limit(most).collect())
 
 
