@@ -34,8 +34,8 @@ from stagewise.llm.shared import documents
 
 LENGTH = 50
 ANCHOR = 16
-# Strings that travel together, and bytes of text for each part of the anchors.
-RUN, PART_BYTES = 64, 16 << 20
+# Strings that travel together, bytes of text hashed at once, and bytes of text for each part of the anchors.
+RUN, CHUNK_BYTES, PART_BYTES = 64, 1 << 19, 8 << 20
 BLOCKS = (42, 40, 32, 24, 16, 8, 0)
 MIX, STIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -56,6 +56,14 @@ def _blocks(data: bytes, at: int, n: int) -> np.ndarray:
 
 def anchored_runs(texts: list[bytes], parts: int) -> Runs:
     """All strings of all texts as runs; an anchor is its part in the upper and 32 bits of its hash in the lower half."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    chunk = np.cumsum(sizes) // CHUNK_BYTES
+    cuts = [0, *(np.flatnonzero(chunk[1:] != chunk[:-1]) + 1).tolist(), len(texts)]
+    found = [_runs(texts[a:b], a, parts) for a, b in zip(cuts, cuts[1:])]
+    return Runs(*map(np.concatenate, zip(*found)))
+
+
+def _runs(texts: list[bytes], number: int, parts: int) -> Runs:
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     strings = np.maximum(sizes - LENGTH + 1, 0)
     total = int(strings.sum())
@@ -78,7 +86,7 @@ def anchored_runs(texts: list[bytes], parts: int) -> Runs:
     new |= (np.arange(total) - np.repeat(first, np.diff(np.append(first, total)))) % RUN == 0
     first = np.flatnonzero(new)
     own = hashes[first]
-    return Runs(text[first], within[first], np.diff(np.append(first, total)),
+    return Runs(text[first] + number, within[first], np.diff(np.append(first, total)),
                 (own % np.uint64(parts)) << np.uint64(32) | own >> np.uint64(32))
 
 
@@ -134,6 +142,15 @@ def _shared_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield _rows("anchors", _by_document(doc[order], anchor[order]))
 
 
+def _lowest(pieces: list[bytes], doc: np.ndarray) -> np.ndarray:
+    """Whether no smaller document has the same piece."""
+    lowest: dict[bytes, int] = {}
+    for piece, d in zip(pieces, doc.tolist()):
+        if lowest.get(piece, d) >= d:
+            lowest[piece] = d
+    return np.fromiter(map(lowest.__getitem__, pieces), np.int64, len(pieces)) == doc
+
+
 def _offer_strings(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
     """Runs of strings at shared anchors, once each; and the places that repeat a document of the same batch."""
     for batch in batches:
@@ -149,22 +166,18 @@ def _offer_strings(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.D
         text, start, strings, anchor = (x[keep] for x in runs)
         doc, end = ids[text], start + strings + LENGTH - 1
         pieces = [texts[t][a:b] for t, a, b in zip(text.tolist(), start.tolist(), end.tolist())]
-        lowest: dict[bytes, int] = {}
-        for piece, d in zip(pieces, doc.tolist()):
-            if lowest.get(piece, d) >= d:
-                lowest[piece] = d
-        first = np.fromiter(map(lowest.__getitem__, pieces), np.int64, len(pieces)) == doc
+        first = _lowest(pieces, doc)
         order = np.flatnonzero(~first)
         order = order[np.argsort(doc[order], kind="stable")]
         yield _rows("spans", _by_document(doc[order], np.stack((start, end), axis=1)[order]), parts).assign(
-            docs=None, starts=None, sizes=None, strings=None)
+            docs=None, starts=None, sizes=None, anchors=None, strings=None)
         order = np.flatnonzero(first)
         order = order[np.argsort(anchor[order] >> np.uint64(32), kind="stable")]
         offered = []
         for part, own in _by_document((anchor[order] >> np.uint64(32)).astype(np.int64), order):
             offered.append((part, doc[own].tobytes(), start[own].tobytes(), (end - start)[own].astype(np.uint8).tobytes(),
-                            b"".join(map(pieces.__getitem__, own.tolist()))))
-        yield pd.DataFrame(offered, columns=["part", "docs", "starts", "sizes", "strings"]).assign(
+                            anchor[own].astype(np.uint32).tobytes(), b"".join(map(pieces.__getitem__, own.tolist()))))
+        yield pd.DataFrame(offered, columns=["part", "docs", "starts", "sizes", "anchors", "strings"]).assign(
             doc_id=pd.array([None] * len(offered), "Int64"), spans=None)
 
 
@@ -197,7 +210,7 @@ def _merged(spans: np.ndarray) -> np.ndarray:
 
 def _repeated_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The places of each document whose strings also start in a smaller document."""
-    docs, starts, sizes, strings = [], [], [], []
+    docs, starts, sizes, anchors, strings = [], [], [], [], []
     for batch in batches:
         settled = batch["docs"].isna()
         yield batch.loc[settled, ["doc_id", "spans"]]
@@ -205,14 +218,31 @@ def _repeated_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             docs.append(np.frombuffer(row.docs, np.int64))
             starts.append(np.frombuffer(row.starts, np.int64))
             sizes.append(np.frombuffer(row.sizes, np.uint8))
+            anchors.append(np.frombuffer(row.anchors, np.uint32) | np.uint64(row.part) << np.uint64(32))
             strings.append(row.strings)
     if not docs:
         return
-    doc, start, size = np.concatenate(docs), np.concatenate(starts), np.concatenate(sizes).astype(np.int64)
+    doc, start, size, anchor = map(np.concatenate, (docs, starts, sizes, anchors))
+    size, data = size.astype(np.int64), b"".join(strings)
+    ends = np.cumsum(size)
+    pieces = [data[a:b] for a, b in zip((ends - size).tolist(), ends.tolist())]
+    first = _lowest(pieces, doc)
+    order = np.flatnonzero(~first)
+    order = order[np.argsort(doc[order], kind="stable")]
+    yield _rows("spans", _by_document(doc[order], np.stack((start, start + size), axis=1)[order]))
+    # Of what is left, only strings at anchors of several documents can still repeat in part.
+    order = np.flatnonzero(first)
+    order = order[np.lexsort((doc[order], anchor[order]))]
+    group = np.cumsum(np.append(0, anchor[order][1:] != anchor[order][:-1]))[: len(order)]
+    ends = np.searchsorted(group, group, "right") - 1
+    order = order[doc[order][np.searchsorted(group, group)] != doc[order][ends]] if len(order) else order
+    if not len(order):
+        return
+    doc, start, size, data = doc[order], start[order], size[order], b"".join(map(pieces.__getitem__, order.tolist()))
     counts = size - LENGTH + 1
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     doc, start = np.repeat(doc, counts), np.repeat(start, counts) + within
-    hit = earlier_suffixes(b"".join(strings) + bytes(8), np.repeat(np.cumsum(size) - size, counts) + within, doc)
+    hit = earlier_suffixes(data + bytes(8), np.repeat(np.cumsum(size) - size, counts) + within, doc)
     doc, start = doc[hit], start[hit]
     order = np.lexsort((start, doc))
     found = _by_document(doc[order], start[order])
@@ -251,7 +281,7 @@ def remove_repeats(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     spans = (
         texts.join(anchors, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "shared")
         .mapInPandas(partial(_offer_strings, parts=parts), "part int, doc_id long, docs binary, starts binary, "
-                     "sizes binary, strings binary, spans binary")
+                     "sizes binary, anchors binary, strings binary, spans binary")
         .repartitionById(parts, "part").mapInPandas(_repeated_spans, "doc_id long, spans binary")
         .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("spans").alias("found"))
     )
