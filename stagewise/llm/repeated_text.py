@@ -27,6 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,6 +154,7 @@ def _lowest(pieces: list[bytes], doc: np.ndarray) -> np.ndarray:
 
 def _offer_strings(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
     """Runs of strings at shared anchors, once each; and the places that repeat a document of the same batch."""
+    pack = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
         batch = batch[batch["shared"].notna()]
         ids = batch["doc_id"].to_numpy(np.int64)
@@ -167,18 +169,16 @@ def _offer_strings(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.D
         doc, end = ids[text], start + strings + LENGTH - 1
         pieces = [texts[t][a:b] for t, a, b in zip(text.tolist(), start.tolist(), end.tolist())]
         first = _lowest(pieces, doc)
-        order = np.flatnonzero(~first)
-        order = order[np.argsort(doc[order], kind="stable")]
-        yield _rows("spans", _by_document(doc[order], np.stack((start, end), axis=1)[order]), parts).assign(
-            docs=None, starts=None, sizes=None, anchors=None, strings=None)
-        order = np.flatnonzero(first)
-        order = order[np.argsort(anchor[order] >> np.uint64(32), kind="stable")]
+        part = (anchor >> np.uint64(32)).astype(np.int64)
         offered = []
-        for part, own in _by_document((anchor[order] >> np.uint64(32)).astype(np.int64), order):
-            offered.append((part, doc[own].tobytes(), start[own].tobytes(), (end - start)[own].astype(np.uint8).tobytes(),
-                            anchor[own].astype(np.uint32).tobytes(), b"".join(map(pieces.__getitem__, own.tolist()))))
-        yield pd.DataFrame(offered, columns=["part", "docs", "starts", "sizes", "anchors", "strings"]).assign(
-            doc_id=pd.array([None] * len(offered), "Int64"), spans=None)
+        for settled in (True, False):
+            order = np.flatnonzero(first != settled)
+            order = order[np.argsort(part[order], kind="stable")]
+            for to, own in _by_document(part[order], order):
+                strings = b"" if settled else b"".join(map(pieces.__getitem__, own.tolist()))
+                columns = doc[own], start[own], (end - start)[own].astype(np.uint8), anchor[own].astype(np.uint32)
+                offered.append((to, settled, len(own), pack(b"".join([*(c.tobytes() for c in columns), strings]))))
+        yield pd.DataFrame(offered, columns=["part", "settled", "n", "packed"])
 
 
 def earlier_suffixes(data: bytes, at: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -208,28 +208,31 @@ def _merged(spans: np.ndarray) -> np.ndarray:
     return np.stack((spans[first, 0], reach[np.append(first[1:], len(spans)) - 1]), axis=1)
 
 
+def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"doc_id": doc, "start": start, "end": end})
+
+
 def _repeated_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The places of each document whose strings also start in a smaller document."""
-    docs, starts, sizes, anchors, strings = [], [], [], [], []
+    found = []
     for batch in batches:
-        settled = batch["docs"].isna()
-        yield batch.loc[settled, ["doc_id", "spans"]]
-        for row in batch[~settled].itertuples(index=False):
-            docs.append(np.frombuffer(row.docs, np.int64))
-            starts.append(np.frombuffer(row.starts, np.int64))
-            sizes.append(np.frombuffer(row.sizes, np.uint8))
-            anchors.append(np.frombuffer(row.anchors, np.uint32) | np.uint64(row.part) << np.uint64(32))
-            strings.append(row.strings)
-    if not docs:
+        for row in batch.itertuples(index=False):
+            data, n = zstandard.decompress(row.packed), row.n
+            doc, start = np.frombuffer(data, np.int64, 2 * n).reshape(2, n)
+            size = np.frombuffer(data, np.uint8, n, 16 * n).astype(np.int64)
+            if row.settled:
+                yield _spans(doc, start, start + size)
+            else:
+                anchor = np.frombuffer(data[17 * n:21 * n], np.uint32) | np.uint64(row.part) << np.uint64(32)
+                found.append((doc, start, size, anchor, data[21 * n:]))
+    if not found:
         return
-    doc, start, size, anchor = map(np.concatenate, (docs, starts, sizes, anchors))
-    size, data = size.astype(np.int64), b"".join(strings)
-    ends = np.cumsum(size)
+    *columns, strings = zip(*found)
+    doc, start, size, anchor = map(np.concatenate, columns)
+    data, ends = b"".join(strings), np.cumsum(size)
     pieces = [data[a:b] for a, b in zip((ends - size).tolist(), ends.tolist())]
     first = _lowest(pieces, doc)
-    order = np.flatnonzero(~first)
-    order = order[np.argsort(doc[order], kind="stable")]
-    yield _rows("spans", _by_document(doc[order], np.stack((start, start + size), axis=1)[order]))
+    yield _spans(doc[~first], start[~first], (start + size)[~first])
     # Of what is left, only strings at anchors of several documents can still repeat in part.
     order = np.flatnonzero(first)
     order = order[np.lexsort((doc[order], anchor[order]))]
@@ -245,8 +248,11 @@ def _repeated_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hit = earlier_suffixes(data + bytes(8), np.repeat(np.cumsum(size) - size, counts) + within, doc)
     doc, start = doc[hit], start[hit]
     order = np.lexsort((start, doc))
-    found = _by_document(doc[order], start[order])
-    yield _rows("spans", ((d, _merged(np.stack((s, s + LENGTH), axis=1))) for d, s in found))
+    doc, start = doc[order], start[order]
+    # Strings that overlap or touch are one place.
+    new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + LENGTH))[: len(doc)])
+    last = np.append(new[1:], len(doc))[: len(new)] - 1
+    yield _spans(doc[new], start[new], start[last] + LENGTH)
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -254,7 +260,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for text, found in zip(batch["text"], batch["found"]):
             data = (text or "").encode()
-            spans = np.frombuffer(b"".join(found if found is not None else []), np.int64).reshape(-1, 2)
+            spans = np.array([] if found is None else [(s["start"], s["end"]) for s in found], np.int64).reshape(-1, 2)
             spans = _merged(spans) if len(spans) else spans
             edges = [0, *spans.ravel().tolist(), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
@@ -280,10 +286,9 @@ def remove_repeats(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     )
     spans = (
         texts.join(anchors, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "shared")
-        .mapInPandas(partial(_offer_strings, parts=parts), "part int, doc_id long, docs binary, starts binary, "
-                     "sizes binary, anchors binary, strings binary, spans binary")
-        .repartitionById(parts, "part").mapInPandas(_repeated_spans, "doc_id long, spans binary")
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("spans").alias("found"))
+        .mapInPandas(partial(_offer_strings, parts=parts), "part int, settled boolean, n int, packed binary")
+        .repartitionById(parts, "part").mapInPandas(_repeated_spans, "doc_id long, start long, end long")
+        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("found"))
     )
     return texts.join(spans, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "found").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, removed array<long>")
