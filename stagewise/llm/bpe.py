@@ -26,26 +26,30 @@ from stagewise.llm.shared import documents
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 CHUNK_CHARS = 2_000_000
-KNOWN_PIECES = 400_000
-# One round of SQL per token is slow for very long pieces, such as a line of dashes.
+KNOWN_PIECES = 1_000_000
+# One round of SQL per token is slow for very long pieces, such as a line of dashes. At most 1023.
 LONG_PIECE = 200
 
+# A pair's rank, position and next position are packed into one number, whose minimum is the pair to contract.
 CONTRACT = """
 WITH RECURSIVE parts AS (
-  SELECT 0 AS round, piece, pos, pos + 1 AS next, token FROM fresh
+  SELECT 0 AS round, piece, pos, pos + 1 AS next, token, right_token FROM fresh
   UNION ALL
   (WITH best AS (
-     SELECT a.piece, min(struct_pack(merged := merged, pos := a.pos, gone := b.pos, next := b.next)) AS pair
-     FROM parts a JOIN parts b ON a.piece = b.piece AND a.next = b.pos
-     JOIN merges ON a.token = merges.left_token AND b.token = merges.right_token
-     GROUP BY a.piece)
-   SELECT round + 1, parts.piece, parts.pos,
-          CASE WHEN parts.pos = pair.pos THEN pair.next ELSE parts.next END,
-          CASE WHEN parts.pos = pair.pos THEN pair.merged ELSE token END
-   FROM parts JOIN best USING (piece) WHERE parts.pos <> pair.gone)
+     SELECT piece, min(merged::BIGINT * 1048576 + pos * 1024 + next) AS pair
+     FROM parts JOIN merges USING (token, right_token) GROUP BY piece),
+   gone AS (
+     SELECT piece, (pair // 1048576)::INT AS merged, (pair // 1024 % 1024)::INT AS at, pos AS gone, next, right_token
+     FROM parts JOIN best USING (piece) WHERE pos = pair % 1024)
+   SELECT round + 1, piece, pos,
+          CASE WHEN pos = at THEN gone.next ELSE parts.next END,
+          CASE WHEN pos = at THEN merged ELSE token END,
+          CASE WHEN pos = at THEN gone.right_token WHEN parts.next = at THEN merged ELSE parts.right_token END
+   FROM parts JOIN gone USING (piece) WHERE pos <> gone)
 )
 SELECT piece, list(token ORDER BY pos) AS tokens
-FROM (SELECT *, max(round) OVER (PARTITION BY piece) AS last FROM parts) WHERE round = last GROUP BY piece
+FROM parts SEMI JOIN (SELECT piece, max(round) AS round FROM parts GROUP BY piece) USING (piece, round)
+GROUP BY piece
 """
 DECODE = """
 SELECT doc, string_agg(bytes, '' ORDER BY pos) AS text FROM tokens JOIN vocabulary USING (token) GROUP BY doc
@@ -73,7 +77,7 @@ class Codec:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         pairs = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                  for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        merges = pd.DataFrame(pairs, columns=["left_token", "right_token", "merged"], dtype=np.int32)
+        merges = pd.DataFrame(pairs, columns=["token", "right_token", "merged"], dtype=np.int32)
         # Bytes travel as characters 0 to 255, so that SQL can concatenate them as text.
         vocabulary = pd.DataFrame({"token": np.fromiter(self.ranks.values(), np.uint32),
                                    "bytes": [t.decode("latin-1") for t in self.ranks]})
@@ -95,10 +99,13 @@ class Codec:
         single = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
         sizes = np.array([len(raw) for _, raw in fresh])
         ends = np.cumsum(sizes)
+        tokens = single[np.frombuffer(b"".join(raw for _, raw in fresh), np.uint8)]
+        right = np.append(tokens[1:], -1)
+        right[ends - 1] = -1
         rows = pd.DataFrame({
             "piece": np.repeat(np.arange(len(fresh), dtype=np.int32), sizes),
             "pos": (np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)).astype(np.int32),
-            "token": single[np.frombuffer(b"".join(raw for _, raw in fresh), np.uint8)],
+            "token": tokens, "right_token": right.astype(np.int32),
         })
         self.db.register("fresh", rows)
         found = self.db.execute(CONTRACT).fetchnumpy()
