@@ -38,14 +38,14 @@ WITH RECURSIVE parts AS (
   (WITH best AS (
      SELECT piece, min(merged::BIGINT * 1048576 + pos * 1024 + next) AS pair
      FROM parts JOIN merges USING (token, right_token) GROUP BY piece),
-   gone AS (
-     SELECT piece, (pair // 1048576)::INT AS merged, (pair // 1024 % 1024)::INT AS at, pos AS gone, next, right_token
+   pairs AS (
+     SELECT piece, (pair // 1048576)::INT AS merged, (pair // 1024 % 1024)::INT AS spot, pos AS gone, next, right_token
      FROM parts JOIN best USING (piece) WHERE pos = pair % 1024)
    SELECT round + 1, piece, pos,
-          CASE WHEN pos = at THEN gone.next ELSE parts.next END,
-          CASE WHEN pos = at THEN merged ELSE token END,
-          CASE WHEN pos = at THEN gone.right_token WHEN parts.next = at THEN merged ELSE parts.right_token END
-   FROM parts JOIN gone USING (piece) WHERE pos <> gone)
+          CASE WHEN pos = spot THEN pairs.next ELSE parts.next END,
+          CASE WHEN pos = spot THEN merged ELSE token END,
+          CASE WHEN pos = spot THEN pairs.right_token WHEN parts.next = spot THEN merged ELSE parts.right_token END
+   FROM parts JOIN pairs USING (piece) WHERE pos <> gone)
 )
 SELECT piece, list(token ORDER BY pos) AS tokens
 FROM parts SEMI JOIN (SELECT piece, max(round) AS round FROM parts GROUP BY piece) USING (piece, round)
