@@ -7,6 +7,8 @@ half always rounds the same way on every engine.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,10 +42,15 @@ def micros_between(start, end) -> Column:
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
 
 
+def zoneless(time: datetime) -> Column:
+    """A zone-less time as a literal. It travels as text, since ``F.lit`` would apply the operating system's zone."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def floor_div(num: Column, den: Column | int) -> Column:
     """Floor of ``num / den`` for integer columns with ``den`` > 0."""
-    d = den if isinstance(den, Column) else F.lit(den)
-    return ((num - F.pmod(num, d)) / d).cast("long")
+    d = (den if isinstance(den, Column) else F.lit(den)).cast("long")
+    return F.call_function("div", (num - F.pmod(num, d)).cast("long"), d)
 
 
 def round_half_away(num: Column, den: int | Column) -> Column:

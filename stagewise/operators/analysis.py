@@ -21,7 +21,6 @@ from stagewise.operators.eventlog import PLAN_STAGES, last_in_log_order, stage_p
 from stagewise.operators.metrics import hundredths
 from stagewise.operators.sla import limit_hours
 
-MAX_BROADCAST_IDS = 1_000_000
 QUANTILE_ACCURACY = 10_000
 
 
@@ -138,13 +137,11 @@ def late_arrival_profile(log: DataFrame) -> DataFrame:
 def orphan_log_rows(log: DataFrame, headers: DataFrame) -> DataFrame:
     """Log rows whose order has no header.
 
-    Orphan ids are found on distinct ids first; when a count shows they are few
-    they are broadcast, so the log is filtered without shuffling it by order.
+    Orphan ids are found on distinct ids first, so that adaptive execution can
+    broadcast them when they turn out to be few.
     """
     ids = log.select("order_id").distinct().join(headers.select("order_id"), "order_id", "left_anti")
-    n = ids.count()
-    right = F.broadcast(ids) if n <= MAX_BROADCAST_IDS else ids
-    return log.join(right, "order_id", "left_semi")
+    return log.join(ids, "order_id", "left_semi")
 
 
 def orders_without_log(headers: DataFrame, log: DataFrame) -> DataFrame:

@@ -1,14 +1,8 @@
 """Global positions (1, 2, 3, ...) over a sort order without a one-task window.
 
-A window with no partition would pull every row into one task. Instead rows
-are grouped into buckets that are monotone in the sort order (an hour of the
-sort time, or a prefix of the id when the time is null); bucket sizes are
-counted with a partial aggregation, their running offsets are computed on that
-small table, and each row's position is its offset plus its row number within
-its bucket. The offsets table holds one row per bucket, bounded by the time
-span in hours plus the number of id prefixes. It is joined without a hint:
-adaptive execution measures it at run time and broadcasts it when it is small,
-and keeps a shuffle join otherwise, without computing the input twice.
+A window with no partition would pull every row into one task. Instead rows are
+dealt to ranges of the sort order whose bounds Spark samples, and stored. A row's
+position is the number of rows in earlier ranges plus its place in its own.
 """
 
 from __future__ import annotations
@@ -16,21 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-def position_desc_time(df: DataFrame, ts: str, tie: str, name: str = "position",
-                       id_prefix: int = 8) -> DataFrame:
+
+def position_desc_time(df: DataFrame, ts: str, tie: str, name: str = "position") -> DataFrame:
     """Add ``name``: 1-based place when sorted by ``ts`` descending (nulls last), then ``tie`` ascending."""
-    hour = F.coalesce(F.date_trunc("hour", F.col(ts).cast("timestamp")).cast("timestamp_ntz"),
-                      F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    b = df.withColumn("_bnull", F.col(ts).isNull()).withColumn("_bhour", hour).withColumn(
-        "_bpre", F.coalesce(F.when(F.col(ts).isNull(), F.substring(F.col(tie), 1, id_prefix)), F.lit(""))
-    )
-    bucket_cols = ["_bnull", "_bhour", "_bpre"]
-    counts = b.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
-    order = [F.col("_bnull").asc(), F.col("_bhour").desc(), F.col("_bpre").asc()]
-    w_all = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*bucket_cols, F.coalesce(F.sum("_n").over(w_all), F.lit(0)).alias("_off"))
-    w = Window.partitionBy(*bucket_cols).orderBy(F.col(ts).desc_nulls_last(), F.col(tie).asc_nulls_last())
-    ranked = b.withColumn("_lrn", F.row_number().over(w))
-    return ranked.join(offsets, bucket_cols, "left").withColumn(
-        name, (F.col("_lrn") + F.col("_off")).cast("long")
-    ).drop("_bnull", "_bhour", "_bpre", "_lrn", "_off")
+    order = [F.col(ts).desc_nulls_last(), F.col(tie).asc_nulls_last()]
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.withColumn("_place", within).join(offsets, "_range").withColumn(
+        name, (F.col("_place") + F.col("_before")).cast("long")).drop("_range", "_place", "_before")

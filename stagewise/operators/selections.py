@@ -2,14 +2,11 @@
 
 A selection keeps fact rows whose region, priority and team are in its lists
 (a null list means no restriction, an empty list keeps nothing) and whose order
-day lies in its inclusive date range. Saved selections are few; their table is
-broadcast after a size check. Matching a selection is not an equality, so a
-row-level match costs (fact rows x selections). The per-selection metrics avoid
-that: they first aggregate the fact by the filter dimensions, the order day and
-the metric's own keys (one partial aggregation, bounded by distinct value
-combinations rather than by orders), match selections against those groups,
-and add the groups up per selection. Only the row-level outputs (kept rows,
-detail table, export) match rows.
+day lies in its inclusive date range. Matching is an equality join on the columns
+a selection restricts. The per-selection metrics first aggregate the fact by the
+filter dimensions, the order day and the metric's own keys, match selections
+against those groups, and add the groups up per selection. Only the row-level
+outputs (kept rows, detail table, export) match rows.
 """
 
 from __future__ import annotations
@@ -20,13 +17,8 @@ from pyspark.sql import functions as F
 from stagewise.functions.scalars import mean_hundredths, mean_hundredths_whole, pct_1dp
 from stagewise.operators.metrics import hundredths
 
-MAX_SELECTIONS = 10_000
-# Bounds for the equi-join path of row-level matches: distinct values of one
-# filter dimension, and allowed (selection, region, priority, team) rows.
-MAX_DIMENSION_VALUES = 1_000
-MAX_COMBINATIONS = 200_000
-# Stands for a null dimension value inside the collected value sets.
-_NULL_MARK = "\u0000null"
+# A selection's lists and the fact columns they restrict.
+LISTS = (("regions", "region"), ("priorities", "priority"), ("teams", "fulfillment_team"))
 
 DETAIL_COLUMNS = (
     ("order_id", "order_id", "Order"),
@@ -41,91 +33,38 @@ DETAIL_COLUMNS = (
 )
 
 
-class TooManySelections(ValueError):
-    pass
-
-
-def _list_ok(lst: str, value: str) -> Column:
-    return F.col(lst).isNull() | F.coalesce(F.array_contains(F.col(lst), F.col(value)), F.lit(False))
-
-
-def keep_condition(day: Column | None = None) -> Column:
-    """Selection lists and date range against region, priority, team and the order day."""
-    day = F.to_date(F.col("order_date")) if day is None else day
-    return (
-        _list_ok("regions", "region")
-        & _list_ok("priorities", "priority")
-        & _list_ok("teams", "fulfillment_team")
-        & (F.col("date_from").isNull() | (day.isNotNull() & (day >= F.col("date_from"))))
-        & (F.col("date_to").isNull() | (day.isNotNull() & (day <= F.col("date_to"))))
-    )
-
-
-def checked_selections(selections: DataFrame) -> DataFrame:
-    sel = selections.select("selection_id", "regions", "priorities", "teams", "date_from", "date_to")
-    n = sel.count()
-    if n > MAX_SELECTIONS:
-        raise TooManySelections(f"{n} saved selections exceed the broadcast bound of {MAX_SELECTIONS}")
-    return F.broadcast(sel)
-
-
 def _date_ok(day: Column) -> Column:
     return (F.col("date_from").isNull() | (day.isNotNull() & (day >= F.col("date_from")))) & (
         F.col("date_to").isNull() | (day.isNotNull() & (day <= F.col("date_to"))))
 
 
-def _allowed_combinations(values: DataFrame, sel: DataFrame) -> DataFrame | None:
-    """Each selection's allowed (region, priority, team) values, one row per combination.
+def match_selections(rows: DataFrame, selections: DataFrame, day: Column) -> DataFrame:
+    """``rows`` with the ``selection_id`` of every selection that keeps them.
 
-    A null list allows every value found in ``values``, null included; a given list
-    allows its distinct non-null values. Returns None when the distinct values
-    or the combinations pass their bounds, so callers fall back to matching
-    rows one by one.
+    Selections are told apart by which of the three lists they set, and their lists are exploded. Each row is
+    offered once for each such kind with the values that the kind restricts, so the match is an equality on
+    exactly those columns, whatever the number of selections or values. The date range is checked on the matches.
     """
-    dims = (("regions", "region"), ("priorities", "priority"), ("teams", "fulfillment_team"))
-    seen = values.agg(*[F.collect_set(F.coalesce(F.col(c), F.lit(_NULL_MARK))).alias(c) for _, c in dims]).collect()[0]
-    if any(len(seen[c]) > MAX_DIMENSION_VALUES for _, c in dims):
-        return None
-    combos = sel
-    for lst, col in dims:
-        everything = F.array(*[F.lit(None if v == _NULL_MARK else v).cast("string")
-                                for v in sorted(seen[col])]).cast("array<string>")
-        given = F.array_distinct(F.filter(F.col(lst), lambda x: x.isNotNull()))
-        combos = combos.withColumn(col, F.explode(F.when(F.col(lst).isNull(), everything).otherwise(given)))
-    combos = combos.select("selection_id", "region", "priority", "fulfillment_team", "date_from", "date_to")
-    if combos.count() > MAX_COMBINATIONS:
-        return None
-    return combos
-
-
-def selected_rows(fact: DataFrame, selections: DataFrame, values: DataFrame | None = None) -> DataFrame:
-    """(selection_id, fact columns...) for every fact row each selection keeps.
-
-    ``values`` is any table whose region, priority and fulfillment_team columns
-    hold every value the fact can hold (the order headers, say); it defaults to
-    the fact, which is cheap when the fact is a stored table.
-
-    Matching rows against list-and-range filters is not an equi-join, so each
-    selection is first expanded into its allowed (region, priority, team)
-    combinations, bounded in count, and broadcast; the fact is then matched by
-    a null-safe hash join and the date range, which costs the fact plus the
-    kept rows rather than (rows x selections). The fact is never shuffled on
-    these few-valued keys. Beyond the bounds, rows are matched one by one.
-    """
-    sel = checked_selections(selections)
-    combos = _allowed_combinations(fact if values is None else values, sel)
-    if combos is None:
-        return fact.join(sel, keep_condition(), "inner").select("selection_id", *fact.columns)
-    c = F.broadcast(combos.select(
-        "selection_id", "date_from", "date_to",
-        *[F.col(d).alias(f"_sel_{d}") for d in ("region", "priority", "fulfillment_team")]))
-    on = [fact[d].eqNullSafe(c[f"_sel_{d}"]) for d in ("region", "priority", "fulfillment_team")]
-    kept = fact.join(c, on, "inner").filter(_date_ok(F.to_date(fact["order_date"])))
-    return kept.select("selection_id", *[fact[col] for col in fact.columns])
+    kind = sum((F.when(F.col(lst).isNull(), 0).otherwise(1 << i) for i, (lst, _) in enumerate(LISTS)), F.lit(0))
+    wanted = selections.select("selection_id", "date_from", "date_to", kind.alias("_kind"), *[lst for lst, _ in LISTS])
+    kinds = [r[0] for r in wanted.select("_kind").distinct().collect()]  # at most 8
+    offered = rows.withColumn("_kind", F.explode(F.array(*map(F.lit, kinds or [0]))))
+    for i, (lst, col) in enumerate(LISTS):
+        given = F.array_distinct(F.filter(lst, lambda x: x.isNotNull()))
+        wanted = wanted.withColumn(f"_want_{col}", F.explode(F.when(F.col(lst).isNull(), F.array(F.lit(""))).otherwise(given)))
+        restricted = F.col("_kind").bitwiseAND(1 << i) != 0
+        offered = offered.withColumn(f"_want_{col}", F.when(restricted, F.col(col)).otherwise(F.lit("")))
+    matched = offered.join(wanted.drop(*[lst for lst, _ in LISTS]), ["_kind", *[f"_want_{col}" for _, col in LISTS]])
+    return matched.where(_date_ok(day)).select("selection_id", *rows.columns)
+
+
+def selected_rows(fact: DataFrame, selections: DataFrame) -> DataFrame:
+    """(selection_id, fact columns...) for every fact row each selection keeps."""
+    return match_selections(fact, selections, F.to_date("order_date"))
 
 
-def selection_fact_rows(fact: DataFrame, selections: DataFrame, values: DataFrame | None = None) -> DataFrame:
-    return selected_rows(fact, selections, values).select("selection_id", "order_id")
+def selection_fact_rows(fact: DataFrame, selections: DataFrame) -> DataFrame:
+    return selected_rows(fact, selections).select("selection_id", "order_id")
 
 
 def selected_groups(fact: DataFrame, selections: DataFrame, keys: list[Column], partials: list[Column]) -> DataFrame:
@@ -138,7 +77,7 @@ def selected_groups(fact: DataFrame, selections: DataFrame, keys: list[Column],
     """
     day = F.to_date(F.col("order_date")).alias("_day")
     grouped = fact.groupBy("region", "priority", "fulfillment_team", day, *keys).agg(*partials)
-    return grouped.join(checked_selections(selections), keep_condition(F.col("_day")), "inner")
+    return match_selections(grouped, selections, F.col("_day"))
 
 
 def _sums(names: list[str]) -> list[Column]:
@@ -231,10 +170,9 @@ def category_counts(fact: DataFrame, selections: DataFrame) -> DataFrame:
     return g.groupBy("selection_id", "category").agg(F.sum("_n").alias("orders"))
 
 
-def order_detail(fact: DataFrame, selections: DataFrame, labels: bool = False,
-                 values: DataFrame | None = None) -> DataFrame:
+def order_detail(fact: DataFrame, selections: DataFrame, labels: bool = False) -> DataFrame:
     """The nine detail columns per kept row; with ``labels`` the columns carry display labels."""
-    rows = selected_rows(fact, selections, values)
+    rows = selected_rows(fact, selections)
     return rows.select("selection_id", *[F.col(src).alias(label if labels else name)
                                          for src, name, label in DETAIL_COLUMNS])
 

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 
 def _epoch_ntz() -> Column:
@@ -31,11 +30,7 @@ class SkewConfig:
     hot_rows: a key with at least this many rows is split. One task sorts a
         few million rows in seconds, so only keys well beyond that are worth
         the extra stitching work.
-    max_keys: at most this many of the largest keys are split; their
-        parameters are collected to the driver, so this bounds that list.
     slice_rows: target rows per slice of a hot key.
-    max_slices: bound on the total number of slices over all hot keys, which
-        bounds the broadcast stitching table.
     sample_rows: expected sampled rows of a key exactly at ``hot_rows``. Hot
         keys are found in a seeded Bernoulli sample of fraction
         ``sample_rows / hot_rows``, so the detection pass shuffles a small
@@ -44,9 +39,7 @@ class SkewConfig:
     """
 
     hot_rows: int = 2_000_000
-    max_keys: int = 64
     slice_rows: int = 1_000_000
-    max_slices: int = 100_000
     sample_rows: int = 400
     seed: int = 17
 
@@ -64,17 +57,18 @@ def micros_since_epoch(ts) -> Column:
 
 
 def hot_key_slices(df: DataFrame, keys: list[str], ts: str, skew: SkewConfig) -> DataFrame | None:
-    """Slice parameters for the largest keys, or None when no key is hot.
+    """Slice parameters for the hot keys, or None when no key is hot.
 
     Counts keys in a seeded sample (partially aggregated, so the shuffle
-    carries at most one row per sampled key and task) and brings back at most
-    ``skew.max_keys`` rows. With sampling, a key is taken when its sampled
+    carries at most one row per sampled key and task). Every key over the
+    threshold is split, into slices whose number follows from its own size.
+    There is at most one such key per ``skew.hot_rows`` log rows, and one slice
+    per ``skew.slice_rows``, which bounds the two tables that are broadcast. With sampling, a key is taken when its sampled
     count reaches half the expected count at the threshold, so a key at the
     threshold is missed only with negligible probability; keys somewhat below
     it may be split too, which changes no result. Sampled time bounds are
     estimates, so ``sequence`` clamps slice numbers into range.
     """
-    spark = df.sparkSession
     fraction = skew.sample_fraction
     sampled = df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction, seed=skew.seed)
     cutoff = skew.hot_rows if fraction >= 1.0 else max(1, math.ceil(skew.hot_rows * fraction / 2))
@@ -86,28 +80,15 @@ def hot_key_slices(df: DataFrame, keys: list[str], ts: str, skew: SkewConfig) ->
             F.max(micros_since_epoch(ts)).alias("_t1"),
         )
         .filter(F.col("_cnt") >= cutoff)
-        .orderBy(F.desc("_cnt"), *keys)
-        .limit(skew.max_keys)
-        .collect()
-    )
-    if not stats:
-        return None
-    estimates = [r["_cnt"] / fraction for r in stats]
-    total = sum(estimates)
-    key_fields = [f for f in df.schema.fields if f.name in keys]
-    rows = []
-    for r, est in zip(stats, estimates):
-        want = math.ceil(est / skew.slice_rows)
-        share = max(1, int(skew.max_slices * est // total))
-        k = max(1, min(want, share))
-        t0 = r["_t0"] if r["_t0"] is not None else 0
-        span = (r["_t1"] - t0 + 1) if r["_t1"] is not None else 1
-        rows.append(tuple(r[f.name] for f in key_fields) + (int(t0), int(span), int(k)))
-    schema = StructType(
-        [StructField(f.name, f.dataType, True) for f in key_fields]
-        + [StructField("_t0", LongType()), StructField("_span", LongType()), StructField("_k", LongType())]
+        .select(
+            *keys,
+            F.coalesce("_t0", F.lit(0)).alias("_t0"),
+            F.coalesce(F.col("_t1") - F.col("_t0") + 1, F.lit(1)).alias("_span"),
+            F.greatest(F.ceil(F.col("_cnt") / (fraction * skew.slice_rows)), F.lit(1)).cast("long").alias("_k"),
+        )
+        .checkpoint()
     )
-    return spark.createDataFrame(rows, schema)
+    return None if stats.isEmpty() else stats
 
 
 def sequence(
@@ -162,7 +143,7 @@ def sequence(
     for c in carry:
         local = local.withColumn(f"_lnext_{c}", F.lead(c).over(w))
 
-    # Per-slice counts and first rows of hot keys only: at most max_slices rows.
+    # Per-slice counts and first rows of hot keys only.
     first = F.min_by(F.struct(*[F.col(c).alias(c) for c in carry]) if carry else F.lit(True),
                      F.struct(*order))
     per_slice = (

@@ -16,9 +16,8 @@ ORDER_FIELDS = (
 )
 LOG_FIELDS = ("order_id", "stage", "timestamp", "event", "notes")
 
-# A comma followed by an even number of quotes up to the end of the line lies outside quotes.
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-QUOTED_FIELD = '^"(?:[^"]|"")*"$'
+# Marks field borders while a line is split; it is no character and cannot occur in text.
+BORDER = "\uffff"
 TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 DECIMAL_TEXT = r"^-?\d+(\.\d+)?$"
 INTEGER_TEXT = r"^-?\d+$"
@@ -32,12 +31,16 @@ def clean_line(col: str = "line") -> Column:
 
 def _unquote(raw: Column) -> Column:
     body = F.substring(raw, F.lit(2), F.length(raw) - 2)
-    text = F.when(raw.rlike(QUOTED_FIELD), F.regexp_replace(body, '""', '"')).otherwise(raw)
+    quoted = (F.length(raw) > 1) & raw.startswith('"') & raw.endswith('"') & ~F.replace(body, F.lit('""'), F.lit("")).contains('"')
+    text = F.when(quoted, F.replace(body, F.lit('""'), F.lit('"'))).otherwise(raw)
     return F.when(text == "", F.lit(None).cast("string")).otherwise(text)
 
 
-def _field_ok(raw: Column) -> Column:
-    return raw.rlike(QUOTED_FIELD) | ~raw.contains('"')
+def split_outside_quotes(line: Column) -> Column:
+    """The fields of a line, cut at commas outside double quotes: in every second piece between quotes."""
+    pieces = F.transform(F.split(line, '"', -1), lambda piece, i: F.when(
+        i % 2 == 0, F.replace(piece, F.lit(","), F.lit(BORDER))).otherwise(piece))
+    return F.split(F.array_join(pieces, '"'), BORDER, -1)
 
 
 def parse_lines(lines: DataFrame, file_marker: str, fields: tuple[str, ...]) -> DataFrame:
@@ -51,13 +54,12 @@ def parse_lines(lines: DataFrame, file_marker: str, fields: tuple[str, ...]) ->
     picked = lines.filter(F.col("file_name").contains(file_marker)).select(
         "file_name", "line_no", text.alias("line"))
     records = picked.filter((F.trim(F.col("line")) != "") & (F.col("line") != header))
-    raw = F.split(F.col("line"), SPLIT_OUTSIDE_QUOTES, -1)
+    raw = split_outside_quotes(F.col("line"))
     quotes = F.length(F.col("line")) - F.length(F.regexp_replace(F.col("line"), '"', ""))
     with_raw = records.withColumn("_raw", raw)
     reason = (
         F.when(quotes % 2 == 1, F.lit("unbalanced_quote"))
         .when(F.size("_raw") != len(fields), F.lit("wrong_field_count"))
-        .when(~F.forall("_raw", _field_ok), F.lit("malformed_quoting"))
     )
     return with_raw.withColumn("_reason", reason)
 

@@ -19,7 +19,7 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false"}
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
 
 
 def write_table(df: DataFrame, path: str) -> int:
@@ -29,8 +29,16 @@ def write_table(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def plain_double(name: str):
+    """The shortest decimal text of a double, without an exponent."""
+    text = F.col(name).cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,15)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text).alias(name)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path``: header line, nulls as empty fields, quoted as needed."""
+    df = df.select(*[plain_double(name) if kind == "double" else F.col(name) for name, kind in df.dtypes])
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 

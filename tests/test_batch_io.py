@@ -29,9 +29,6 @@ def brute_force(rows, marker, width):
         if text.strip() == "" or text.count('"') % 2 == 1:
             continue
         fields = next(csv.reader(io.StringIO(text), quotechar='"', doublequote=True, strict=True))
-        raw_fields = re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*$)', text)
-        if any('"' in f and not re.fullmatch(r'"(?:[^"]|"")*"', f) for f in raw_fields):
-            continue
         if len(fields) != width:
             continue
         out[(file_name, line_no)] = [None if f == "" else f for f in fields]
@@ -97,6 +94,37 @@ def test_ingest_handles_odd_lines(spark):
     assert [r["reason"] for r in bad_logs.collect()] == ["bad_timestamp"]
 
 
+def test_long_and_odd_quoted_fields(spark):
+    # Made-up log lines: a very long quoted note, quotes inside a plain field, and many commas.
+    notes = ['"' + 'a,""' * 25_000 + '"', 'said "no, never" twice', '","']
+    lines = [("exports/1/order_logs_1.csv", i, f"ORD-1,Shipped,2024-01-02 03:04:05,stage_entered,{n}") for i, n in enumerate(notes)]
+    logs, bad = CL.ingest_logs(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
+    got = {r["line_no"]: r["notes"] for r in logs.collect()}
+    assert got == {0: 'a,"' * 25_000, 1: notes[1], 2: ","} and bad.count() == 0
+
+
+def test_csv_keeps_line_breaks_and_plain_doubles(spark, scratch):
+    rows = [("two\nlines", 12345678.9), ('quote " and, comma', 1e7), ("small", 0.00012), ("plain", 5.25), (None, None)]
+    BT.sinks.write_csv(spark.createDataFrame(rows, "name string, amount double"), os.path.join(scratch, "csv"))
+    back = {(r["name"], r["amount"]) for r in BT.sinks.read_csv_text(spark, os.path.join(scratch, "csv"), ["name", "amount"]).collect()}
+    assert back == {("two\nlines", "12345678.9"), ('quote " and, comma', "10000000.0"), ("small", "0.00012"), ("plain", "5.25"), (None, None)}
+
+
+def test_cut_off_times_ignore_the_system_zone(spark, monkeypatch):
+    import time
+
+    from stagewise.functions.scalars import zoneless
+
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        at = datetime(2024, 3, 4, 5, 6, 7, 890000)
+        assert spark.range(1).select(zoneless(at).cast("string")).first()[0] == "2024-03-04 05:06:07.89"
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_fact_csv_round_trip(spark, odd, scratch):
     fact = FT.fact_order_performance(T.order_headers(spark, odd), T.status_log(spark, odd))
     path = os.path.join(scratch, "fact_csv")

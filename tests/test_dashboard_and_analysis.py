@@ -102,17 +102,26 @@ def test_approx_stage_dwell_quantiles_within_rank_error(spark, odd):
         assert _rank_ok(vals, r["p50_hours"], 0.5) and _rank_ok(vals, r["p95_hours"], 0.95)
 
 
-def test_selection_fallback_matches_equi_join_path(spark, odd, monkeypatch):
+def test_any_number_of_selections_and_values(spark):
     from stagewise.operators import selections as S
-    from stagewise.plans.core import fact
-    from stagewise.sources import tables as T
-
-    f, sel, headers = fact(spark, odd), T.dashboard_selections(spark, odd), T.order_headers(spark, odd)
-    joined = S.selected_rows(f, sel, headers)
-    monkeypatch.setattr(S, "MAX_COMBINATIONS", 0)
-    looped = S.selected_rows(f, sel, headers)
-    assert joined.count() > 0
-    assert joined.exceptAll(looped).count() == 0 and looped.exceptAll(joined).count() == 0
+
+    # Made-up orders in 2,000 regions and 12,000 saved filter sets.
+    fact = spark.range(2000).selectExpr(
+        "concat('O', id) AS order_id", "concat('R', id) AS region", "'Critical' AS priority", "'Team A' AS fulfillment_team",
+        "TIMESTAMP_NTZ '2024-05-01 09:00:00' AS order_date")
+    sel = spark.range(12_000).selectExpr(
+        "id AS selection_id", "array(concat('R', id % 2000), 'none') AS regions", "cast(null AS array<string>) AS priorities",
+        "cast(null AS array<string>) AS teams", "cast(null AS date) AS date_from", "cast(null AS date) AS date_to")
+    got = S.selection_fact_rows(fact, sel)
+    assert got.count() == 12_000 and got.where("order_id <> concat('O', selection_id % 2000)").count() == 0
+
+
+def test_positions_of_rows_without_time(spark):
+    from stagewise.operators.ordering import position_desc_time
+
+    rows = spark.range(3000).selectExpr("concat('ORD-00000', lpad(id, 6, '0')) AS id", "cast(null AS timestamp_ntz) AS at")
+    got = position_desc_time(rows, "at", "id").orderBy("id").collect()
+    assert [r["position"] for r in got] == list(range(1, 3001))
 
 
 def test_null_inside_a_list_keeps_no_null_rows(spark):

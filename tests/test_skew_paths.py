@@ -10,9 +10,9 @@ from stagewise.plans import core
 from stagewise.sources import tables as T
 from tests.oracle import assert_same
 
-TINY = SkewConfig(hot_rows=40, max_keys=8, slice_rows=25, max_slices=400)
+TINY = SkewConfig(hot_rows=40, slice_rows=25)
 # Detects hot keys in a 10% sample, so counts and time bounds are estimates.
-SAMPLED = SkewConfig(hot_rows=2000, max_keys=8, slice_rows=500, max_slices=400, sample_rows=200)
+SAMPLED = SkewConfig(hot_rows=2000, slice_rows=500, sample_rows=200)
 
 
 def _same(a, b):
