@@ -50,10 +50,11 @@ def _first_child(plan: str, operator: str) -> str:
 
 def test_selection_metrics_match_groups_and_rows_by_hash(spark, sf001):
     fact, sel = core.fact(spark, sf001), T.dashboard_selections(spark, sf001)
-    # The nested-loop match reads per-group aggregates, not fact rows.
-    assert _first_child(_plan(S.dashboard_kpis(fact, sel)), "BroadcastNestedLoopJoin").startswith("HashAggregate")
-    rows = _plan(S.selected_rows(fact, sel, T.order_headers(spark, sf001)))
-    assert "BroadcastNestedLoopJoin" not in rows and "BroadcastHashJoin" in rows
+    kpis, rows = _plan(S.dashboard_kpis(fact, sel)), _plan(S.selected_rows(fact, sel))
+    for plan in (kpis, rows):
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan and "BroadcastHashJoin" in plan
+    # Per-group aggregates, not fact rows, are offered to the selections.
+    assert _first_child(kpis, "Generate").startswith("HashAggregate")
 
 
 def test_team_metrics_pre_aggregate_before_joining(spark, sf001):
