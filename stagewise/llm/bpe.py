@@ -25,8 +25,8 @@ from stagewise.llm.shared import documents
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-CHUNK_CHARS = 2_000_000
-KNOWN_PIECES = 1_000_000
+CHUNK_CHARS = 1_000_000
+KNOWN_PIECES = 200_000
 # One round of SQL per token is slow for very long pieces, such as a line of dashes. At most 1023.
 LONG_PIECE = 200
 
@@ -117,9 +117,8 @@ class Codec:
         split = [self.split.findall(t) for t in texts]
         pieces = set().union(*split)
         new = pieces.difference(self.known)
-        if len(self.known) + len(new) > KNOWN_PIECES:
-            new = pieces
-            self.known.clear()
+        if len(self.known) + len(new) > KNOWN_PIECES:  # what these texts use again is worth keeping
+            self.known = {piece: self.known[piece] for piece in pieces.intersection(self.known)}
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, s)) for s in split]
 
