@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewise.operators import selections as S
+from stagewise.plans.batch import export_filtered_csv
 from stagewise.plans.core import fact
+from stagewise.plans.flow import stored_fact
 from stagewise.plans.sql_fragments import FACT_CTE, SELECTION_CTE, pct_1dp
+from stagewise.session import output_dir
+from stagewise.sources import sinks
 from stagewise.sources import tables as T
 
 
@@ -25,9 +29,26 @@ SELECT selection_id, order_id FROM sel_rows
 """
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """KPI tiles for every saved filter set."""
-    return S.dashboard_kpis(*_inputs(spark, data_dir))
+BREAKDOWNS = {
+    "team_ship_time": S.team_ship_time,
+    "daily_volume": S.daily_volume,
+    "sla_status_counts": S.sla_status_counts,
+    "category_counts": S.category_counts,
+}
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Refresh everything the dashboard shows for every saved filter set, and return the KPI tiles.
+
+    The fact is built and stored once under ``out``; the tiles, one table per chart and the filtered CSV exports
+    are all made from it.
+    """
+    out = out or output_dir(spark, "dashboard_refresh")
+    stored, selections = stored_fact(spark, data_dir, out), T.dashboard_selections(spark, data_dir)
+    for name, breakdown in BREAKDOWNS.items():
+        sinks.write_table(breakdown(stored, selections), f"{out}/{name}")
+    export_filtered_csv(spark, stored, selections, f"{out}/filtered_csv")
+    return S.dashboard_kpis(stored, selections)
 
 
 DASHBOARD_REFRESH_SQL = f"""
