@@ -37,15 +37,21 @@ COMMON = 0.01
 def term_counts(text: str | None) -> dict[str, int]:
     """How often a text has each word and each beginning of four and five letters, which inflected forms share.
 
-    What occurs more than once is also a term of its own: one mention and several differ in kind, not in degree.
+    A word that occurs more than once is also a term of its own, and so is a beginning that several different words
+    share: one mention and several differ in kind, not in degree. A word that a copied line repeats is one form.
     """
     counts: dict[str, int] = {}
+    several = set()
     for word, n in Counter(LETTERS.findall((text or "").lower())).items():
         counts[word] = n
+        if n > 1:
+            several.add(word)
         if len(word) > 4:
             for stem in (word[:4] + "*", word[:5] + "*"):
+                if stem in counts:
+                    several.add(stem)
                 counts[stem] = counts.get(stem, 0) + n
-    return counts | {term + "+": n for term, n in counts.items() if n > 1}
+    return counts | {term + "+": counts[term] for term in several}
 
 
 def choose_terms(examples: DataFrame, most: int = TERMS) -> list[str]:

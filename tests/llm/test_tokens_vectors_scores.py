@@ -132,6 +132,18 @@ def test_toxicity_separates_held_out_texts(spark):
     assert {r.score for r in none} == {0.5}
 
 
+def test_several_forms_of_a_stem_tell_more_than_one_repeated(spark):
+    # Made-up words: harmful texts use several forms of one stem, harmless ones repeat a single form.
+    pick, forms = random.Random(6), ["grobal" + e for e in "a e i o u an en in on un ar er ir or ur".split()]
+    rows = []
+    for i in range(400):
+        own = pick.sample(forms, 3) if i % 4 == 0 else [pick.choice(forms)] * 3 if i % 4 == 1 else []
+        rows.append((i, " ".join([prose(pick, 30), *own]), "x", 1))
+    known = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400) if i // 4 % 2], "doc_id long, toxic int")
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(rows, DOCS), known).collect()}
+    assert [i for i in got if (got[i] >= toxicity.THRESHOLD) != (i % 4 == 0)] == []
+
+
 def test_nearest_examples_are_exact():
     pick = np.random.default_rng(3)
     vectors = pick.random((500, 40)) * (pick.random((500, 40)) < 0.1)
