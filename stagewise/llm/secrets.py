@@ -48,9 +48,17 @@ BASE_RULES = (
     Rule("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     Rule("hex", re.compile(r"[0-9a-f]{24,}")),
 )
-# Headers of private keys and signed web tokens.
+# A line break, also one written as \n inside a quoted string, with the marks of quoted mail.
+BREAK = r"""[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t>]*"""
+# Private keys with all that lies between their first and last line, and signed web tokens. Where the last line is
+# missing, a key reaches as far as its lines of base64, or its long runs of base64 if line breaks became spaces.
 MORE_RULES = (
-    Rule("private_key", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----")),
+    Rule("private_key", re.compile(
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+        rf"|(?:(?:{BREAK}(?:Proc-Type|DEK-Info):[^\n\\]*)+(?:{BREAK})?)?"
+        rf"(?:(?:{BREAK}|[\x20\t]+)[A-Za-z0-9+/]{{40,}}={{0,2}}"
+        rf"|{BREAK}[A-Za-z0-9+/]++={{0,2}}(?=[\x20\t]*(?:[\r\n\\\"'<,;]|\Z)))+|)")),
     Rule("signed_token", re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")),
 )
 RULES = BASE_RULES + MORE_RULES
