@@ -90,15 +90,11 @@ def source_schedule(targets: DataFrame, slots: int, cells: int) -> DataFrame:
     return ranked.select("no_source", "src", "slot", "turn")
 
 
-def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, passes: int = PASSES,
-                block_words: int = BLOCK_WORDS, seed: int = 7) -> DataFrame:
-    """How many words of each document the mix takes, and when it first appears in the schedule.
+def _planned(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, passes: int = PASSES,
+             block_words: int = BLOCK_WORDS, seed: int = 7) -> DataFrame:
+    """The columns of ``mix_sources`` and ``places``: where each pass that takes the document begins with it.
 
-    Reads ``doc_id, text, source`` and returns one row per input row: ``doc_id, size, source_size, target,
-    taken, first_slot``. Null, empty and blank texts have size 0 and are never taken; a null source is a source
-    of its own. Other columns are ignored. An empty input gives an empty result. The order of a source's
-    documents depends on ``seed`` and the rows alone, so reruns agree. Blocks that the schedule left over come
-    after its last slot, which makes each source's words equal its target to within one word.
+    A place is a slot and the position in the source's stream, which orders documents that begin in one slot.
     """
     sized = checkpointed(docs.select(
         "doc_id", F.col("source").isNull().alias("no_source"), F.coalesce("source", F.lit("")).alias("src"),
@@ -129,30 +125,46 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
             F.col("block").isNotNull(),
             F.least("end", (F.col("block") + 1) * block_words) - F.greatest("begin", F.col("block") * block_words)))
     )
+    place = F.struct("slot", "begin")
+    firsts = [F.min(F.when((F.col("turn") == i) & F.col("slot").isNotNull(), place)) for i in range(passes)]
     return (
         pieces.join(schedule, ["no_source", "src", "block"], "left")
         .withColumn("slot", F.when(F.col("words") > 0, F.coalesce("slot", F.lit(slots) + F.col("block"))))
         .groupBy("no_source", "src", "bucket", "row_in_bucket", "doc_id", "size", "source_size", "target")
-        .agg(F.coalesce(F.sum("words"), F.lit(0)).alias("taken"), F.min("slot").alias("first_slot"))
-        .select("doc_id", "size", "source_size", "target", "taken", "first_slot")
+        .agg(F.coalesce(F.sum("words"), F.lit(0)).alias("taken"), F.min("slot").alias("first_slot"),
+             F.array_compact(F.array(*firsts)).alias("places"))
+        .select("doc_id", "size", "source_size", "target", "taken", "first_slot", "places")
     )
 
 
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """How many words of each document the mix takes, and when it first appears in the schedule.
+
+    Reads ``doc_id, text, source`` and returns one row per input row: ``doc_id, size, source_size, target,
+    taken, first_slot``. Null, empty and blank texts have size 0 and are never taken; a null source is a source
+    of its own. Other columns are ignored. An empty input gives an empty result. The order of a source's
+    documents depends on ``seed`` and the rows alone, so reruns agree. Blocks that the schedule left over come
+    after its last slot, which makes each source's words equal its target to within one word. Options are
+    ``weights``, ``share``, ``passes``, ``block_words`` and ``seed``.
+    """
+    return _planned(docs, **options).drop("places")
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself: every row of ``docs`` as often as the mix takes it, in the order of the schedule.
 
-    A document that the end of its source's stream cuts is kept whole. Documents that the mix does not take are
-    left out. The columns of ``docs`` are kept. If rows share a ``doc_id``, all of them follow the one taken most.
+    Each pass over a document has a slot of its own. A document is kept whole where its first block stands, also if
+    the end of its source's stream cuts it. Documents that the mix does not take are left out. The columns of
+    ``docs`` are kept. If rows share a ``doc_id``, all of them follow the one taken in most passes.
     """
     plan = (
-        mix_sources(docs, **options).where("taken > 0")
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"), F.min("first_slot").alias("_slot"))
+        _planned(docs, **options).where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
+        .agg(F.max(F.struct(F.size("places").alias("n"), "places"))["places"].alias("_places"))
     )
     return (
         docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]))
-        .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .drop("_id", "_times", "_slot", "_turn")
+        .withColumn("_place", F.explode("_places")).orderBy("_place", "_id")
+        .drop("_id", "_places", "_place")
     )
 
 
