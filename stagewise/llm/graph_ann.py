@@ -33,8 +33,12 @@ class PrunedGraph:
         unit = (self.vectors / self.lengths[:, None]).astype(np.float32)
         # Equal directions are one node, however many vectors share it.
         self.points, node = np.unique(unit, axis=0, return_inverse=True)
-        members = np.argsort(node.ravel(), kind="stable")
-        self.members = np.split(members, np.cumsum(np.bincount(node.ravel(), minlength=len(self.points)))[:-1])
+        node = node.ravel()
+        members = np.argsort(node, kind="stable")
+        # A repeated row is one member, so that copies cannot push others out.
+        same = (np.diff(node[members]) == 0) & (np.diff(self.ids[members]) == 0)
+        members = members[np.concatenate((np.ones(min(1, len(members)), bool), ~same))]
+        self.members = np.split(members, np.cumsum(np.bincount(node[members], minlength=len(self.points)))[:-1])
         self.edges = np.full((len(self.points), DEGREE), -1)
         if len(self.points):
             self._build()
@@ -116,11 +120,15 @@ class PrunedGraph:
         usable_rows = np.flatnonzero(lengths > 0) if len(self.points) else np.zeros(0, int)
         nodes, _ = self._beam((vectors[usable_rows] / lengths[usable_rows, None]).astype(np.float32), SEARCH_BEAM) if len(usable_rows) else (np.zeros((0, 0), int), None)
         for i, row in zip(usable_rows, nodes):
-            # Of vectors in one direction only the first can be among the k best.
-            near = np.concatenate([self.members[n][: 2 * k] for n in row[row >= 0][: 2 * k]])
-            near = near[self.ids[near] != ids[i]]
-            cosines = self.vectors[near] @ vectors[i] / (self.lengths[near] * lengths[i])
-            best = np.lexsort((self.ids[near], -cosines))[:k]
+            for width in (2 * k, len(row)):  # more directions only if the nearest ones hold too few ids
+                # Of vectors in one direction only the first can be among the k best.
+                near = np.concatenate([self.members[n][: 2 * k] for n in row[row >= 0][:width]])
+                near = near[self.ids[near] != ids[i]]
+                cosines = self.vectors[near] @ vectors[i] / (self.lengths[near] * lengths[i])
+                best = np.lexsort((self.ids[near], -cosines))
+                best = best[np.sort(np.unique(self.ids[near[best]], return_index=True)[1])][:k]
+                if len(best) == k:
+                    break
             at.append(np.full(len(best), i))
             found.append(self.ids[near[best]])
             scores.append(cosines[best])

@@ -107,6 +107,20 @@ def test_graph_search_finds_the_nearest(spark):
     assert all(abs(got[k][1] - want[k][1]) < 1e-12 for k in got if got[k][0] == want[k][0])
 
 
+def test_repeated_rows_do_not_push_neighbours_out():
+    pick = np.random.default_rng(8)
+    ids, rows = np.arange(200), pick.normal(size=(200, 8))
+    rows[100:] = rows[100]  # one direction many times
+    once = graph_ann.PrunedGraph(ids, rows).search(ids, rows, 5)
+    often = graph_ann.PrunedGraph(np.repeat(ids, 15), np.repeat(rows, 15, axis=0)).search(ids, rows, 5)
+    assert np.bincount(often[0]).tolist() == [5] * 200
+    assert often[0].tolist() == once[0].tolist() and often[1].tolist() == once[1].tolist()
+    # Ids with many different vectors count once as well.
+    near = np.repeat(rows[:20], 12, axis=0) + pick.normal(size=(240, 8)) * 1e-3
+    at, found, _ = graph_ann.PrunedGraph(np.repeat(ids[:20], 12), near).search(ids[:20], rows[:20], 5)
+    assert all(len(set(found[at == i])) == 5 for i in range(20))
+
+
 def prose(pick, n):
     return " ".join(pick.choice("lorem ipsum dolor sit amet tempor magna aliqua".split()) for _ in range(n)) + "."
 
