@@ -6,7 +6,7 @@ sequences of 16 bytes inside a string of 50, the one with the lowest hash is its
 anchor, so equal strings have equal anchors.
 
 1. Anchors are dealt by their hash, and those of more than one document go back
-   to their documents.
+   to their documents, in one row for each bucket of documents.
 2. Around them, runs of strings with the same anchor are dealt by the anchor. A
    task sorts all suffixes of its part: in every round each suffix gets the next
    block of symbols to its left, and suffixes keep their order within equal
@@ -91,20 +91,28 @@ def _runs(texts: list[bytes], number: int, parts: int) -> Runs:
                 (own % np.uint64(parts)) << np.uint64(32) | own >> np.uint64(32))
 
 
-def _by_document(docs: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The values of each document; ``docs`` is sorted."""
-    if len(docs):
-        first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
-        yield from zip(docs[first].tolist(), np.split(values, first[1:]))
+def _groups(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The values of each key; ``keys`` is sorted."""
+    if len(keys):
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        yield from zip(keys[first].tolist(), np.split(values, first[1:]))
 
 
-def _rows(column: str, found: Iterator[tuple[int, np.ndarray]], parts: int | None = None) -> pd.DataFrame:
-    pairs = list(found)
-    rows = pd.DataFrame({"doc_id": pd.array([d for d, _ in pairs], "Int64"), column: [v.tobytes() for _, v in pairs]})
-    return rows if parts is None else rows.assign(part=[d % parts for d, _ in pairs])
+def bucket_of(doc: np.ndarray, buckets: int) -> np.ndarray:
+    """Neighbouring ids go to different buckets, and ids with a common step do not meet in a few."""
+    mixed = doc.astype(np.uint64) * MIX
+    return ((mixed ^ mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
 
 
-def _offer_anchors(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
+def _hits(doc: np.ndarray, anchor: np.ndarray, buckets: int) -> pd.DataFrame:
+    """Anchors and the documents that hold them, one row for each bucket of documents."""
+    bucket = bucket_of(doc, buckets)
+    order = np.argsort(bucket, kind="stable")
+    rows = [(b, doc[own].tobytes(), anchor[own].tobytes()) for b, own in _groups(bucket[order], order)]
+    return pd.DataFrame(rows, columns=["bucket", "docs", "anchors"])
+
+
+def _offer_anchors(batches: Iterator[pd.DataFrame], parts: int, buckets: int) -> Iterator[pd.DataFrame]:
     """Anchors of a batch, once each, for the task that compares batches; and those that its documents share already."""
     for batch in batches:
         ids = batch["doc_id"].to_numpy(np.int64)
@@ -116,31 +124,28 @@ def _offer_anchors(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.D
         several = np.zeros(group[-1] + 1 if len(group) else 0, bool)
         several[group[doc != doc[new][group]]] = True
         known = np.flatnonzero(several[group])
-        known = known[np.argsort(doc[known], kind="stable")]
-        yield _rows("anchors", _by_document(doc[known], anchor[known]), parts).assign(docs=None)
+        hits = _hits(doc[known], anchor[known], buckets)
+        yield hits.assign(part=hits["bucket"] % parts)
         anchor, doc = anchor[new], doc[new]
-        offered = [(int(p), d.tobytes(), a.astype(np.uint32).tobytes()) for (p, a), (_, d) in zip(
-            _by_document(anchor >> np.uint64(32), anchor), _by_document(anchor >> np.uint64(32), doc))]
-        yield pd.DataFrame(offered, columns=["part", "docs", "anchors"]).assign(doc_id=pd.array([None] * len(offered), "Int64"))
+        to = anchor >> np.uint64(32)
+        offered = [(int(p), d.tobytes(), a.tobytes()) for (p, a), (_, d) in zip(_groups(to, anchor), _groups(to, doc))]
+        yield pd.DataFrame(offered, columns=["part", "docs", "anchors"]).assign(bucket=-1)
 
 
-def _shared_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each document the anchors that another one has too."""
+def _shared_anchors(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
+    """Anchors that several documents have, with these documents."""
     anchors, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for batch in batches:
-        settled = batch["docs"].isna()
-        yield batch.loc[settled, ["doc_id", "anchors"]]
-        for part, own, found in batch.loc[~settled, ["part", "docs", "anchors"]].itertuples(index=False):
-            anchors.append(np.frombuffer(found, np.uint32) | np.uint64(part) << np.uint64(32))
-            docs.append(np.frombuffer(own, np.int64))
+        settled = batch["bucket"] >= 0
+        yield batch.loc[settled, ["bucket", "docs", "anchors"]]
+        anchors += map(partial(np.frombuffer, dtype=np.uint64), batch.loc[~settled, "anchors"])
+        docs += map(partial(np.frombuffer, dtype=np.int64), batch.loc[~settled, "docs"])
     anchor, doc = np.concatenate(anchors), np.concatenate(docs)
     order = np.argsort(anchor, kind="stable")
     anchor, doc = anchor[order], doc[order]
     same = anchor[1:] == anchor[:-1]
-    shared = np.append(same, False) | np.append(False, same)[: len(anchor)] if len(anchor) else np.zeros(0, bool)
-    anchor, doc = anchor[shared[: len(anchor)]], doc[shared[: len(doc)]]
-    order = np.argsort(doc, kind="stable")
-    yield _rows("anchors", _by_document(doc[order], anchor[order]))
+    shared = (np.append(same, False) | np.append(False, same))[: len(anchor)]
+    yield _hits(doc[shared], anchor[shared], buckets)
 
 
 def _lowest(pieces: list[bytes], doc: np.ndarray) -> np.ndarray:
@@ -152,19 +157,35 @@ def _lowest(pieces: list[bytes], doc: np.ndarray) -> np.ndarray:
     return np.fromiter(map(lowest.__getitem__, pieces), np.int64, len(pieces)) == doc
 
 
+def _with_hits(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Texts with the shared anchors of their buckets and the documents that hold them.
+
+    Rows are sorted by bucket, with its hits before its texts; only the last bucket can go on in the next batch.
+    """
+    hits = pd.DataFrame({"bucket": [], "docs": [], "anchors": []})
+    for batch in batches:
+        isnt_text = batch["docs"].notna()
+        hits = pd.concat([hits, batch.loc[isnt_text, ["bucket", "docs", "anchors"]]])
+        yield (batch[~isnt_text], np.frombuffer(b"".join(hits["docs"]), np.int64), np.frombuffer(b"".join(hits["anchors"]), np.uint64))
+        hits = hits[hits["bucket"] == batch["bucket"].iloc[-1]] if len(batch) else hits
+
+
 def _offer_strings(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
     """Runs of strings at shared anchors, once each; and the places that repeat a document of the same batch."""
     pack = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        batch = batch[batch["shared"].notna()]
+    for batch, holders, shared in _with_hits(batches):
         ids = batch["doc_id"].to_numpy(np.int64)
+        order = np.argsort(holders, kind="stable")
+        holders, shared = holders[order], shared[order]
+        low, high = np.searchsorted(holders, ids), np.searchsorted(holders, ids, "right")
+        batch, ids, low, high = batch[high > low], ids[high > low], low[high > low], high[high > low]
         texts = [(t or "").encode() for t in batch["text"]]
         runs = anchored_runs(texts, parts)
         bounds = np.searchsorted(runs.text, np.arange(len(texts) + 1))
         keep = np.zeros(len(runs.text), bool)
-        for i, shared in enumerate(batch["shared"]):
+        for i in range(len(texts)):
             own = slice(bounds[i], bounds[i + 1])
-            keep[own] = np.isin(runs.anchor[own], np.frombuffer(b"".join(shared), np.uint64))
+            keep[own] = np.isin(runs.anchor[own], shared[low[i]:high[i]])
         text, start, strings, anchor = (x[keep] for x in runs)
         doc, end = ids[text], start + strings + LENGTH - 1
         pieces = [texts[t][a:b] for t, a, b in zip(text.tolist(), start.tolist(), end.tolist())]
@@ -174,7 +195,7 @@ def _offer_strings(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.D
         for settled in (True, False):
             order = np.flatnonzero(first != settled)
             order = order[np.argsort(part[order], kind="stable")]
-            for to, own in _by_document(part[order], order):
+            for to, own in _groups(part[order], order):
                 strings = b"" if settled else b"".join(map(pieces.__getitem__, own.tolist()))
                 columns = doc[own], start[own], (end - start)[own].astype(np.uint8), anchor[own].astype(np.uint32)
                 offered.append((to, settled, len(own), pack(b"".join([*(c.tobytes() for c in columns), strings]))))
@@ -277,15 +298,23 @@ def remove_repeats(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     stays whole; rows with the same ``doc_id`` must be copies. Other columns are ignored.
     """
     texts = docs.select("doc_id", "text")
-    parts = int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes) + 1
-    anchors = (
-        texts.where("doc_id is not null")
-        .mapInPandas(partial(_offer_anchors, parts=parts), "part int, doc_id long, docs binary, anchors binary")
-        .repartitionById(parts, "part").mapInPandas(_shared_anchors, "doc_id long, anchors binary")
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("anchors").alias("shared"))
+    size, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    parts = int((size or 0) // part_bytes) + 1
+    # Each part sends a row to each bucket, so with as many documents in a bucket as there are parts, rows follow documents.
+    buckets = rows // parts + 1
+    known = texts.where("doc_id is not null")
+    hits = (
+        known.mapInPandas(partial(_offer_anchors, parts=parts, buckets=buckets), "part int, bucket long, docs binary, anchors binary")
+        .repartitionById(parts, "part").mapInPandas(partial(_shared_anchors, buckets=buckets), "bucket long, docs binary, anchors binary")
     )
+
+    @F.pandas_udf("long")
+    def bucket(ids: pd.Series) -> pd.Series:
+        return pd.Series(bucket_of(ids.to_numpy(np.int64), buckets))
+
     spans = (
-        texts.join(anchors, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "shared")
+        known.withColumn("bucket", bucket("doc_id")).unionByName(hits.withColumn("doc_id", F.lit(0)), allowMissingColumns=True)
+        .repartition("bucket").sortWithinPartitions("bucket", F.col("docs").isNull())
         .mapInPandas(partial(_offer_strings, parts=parts), "part int, settled boolean, n int, packed binary")
         .repartitionById(parts, "part").mapInPandas(_repeated_spans, "doc_id long, start long, end long")
         .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("found"))

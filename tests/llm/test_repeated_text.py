@@ -55,3 +55,12 @@ def test_rows_without_id_stay_whole_and_copies_of_a_row_agree(spark):
     frame = spark.createDataFrame([(None, text), (1, text), (2, text), (2, text)], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.n_removed) for r in repeated_text.remove_repeats(frame).collect())
     assert got == [(0, 0), (1, 0), (2, len(text)), (2, len(text))]
+
+
+def test_very_long_texts(spark):
+    pick = random.Random(3)
+    passage = "".join(pick.choices("abcdefgh ", k=3000))
+    long = "".join(pick.choices("abcdefghi ", k=repeated_text.CHUNK_BYTES)) + passage + "".join(pick.choices("abcdefghi ", k=90_000))
+    rows = [(2**60 + 1, long), (5, passage[:200] + "x" + passage[900:]), (2**60 + 3, "y" + long[1000:5000])]
+    got = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 100_000).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == brute(rows)
