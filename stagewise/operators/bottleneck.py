@@ -40,6 +40,16 @@ def bottleneck_agg(require_successor: bool = True, excluded: tuple[str, ...] = N
     return F.min_by(value, F.when(is_candidate(excluded, require_successor), rank_order()))
 
 
+def bottleneck_choice(require_successor: bool, position: Column | None = None) -> Column:
+    """The bottleneck as a struct whose minimum is the ranking's first place, so choices of parts can be merged."""
+    key = F.struct(
+        F.col("_h").isNull().alias("k_unknown"), (-F.col("_h")).alias("k_hours"),
+        (F.col("_rn") if position is None else position).alias("k_pos"),
+        F.col("from_stage").alias("stage"), F.col("hours_in_stage").alias("hours"),
+    )
+    return F.min(F.when(is_candidate(require_successor=require_successor), key))
+
+
 def bottleneck_candidates(intervals: DataFrame) -> DataFrame:
     """Intervals with a successor whose stage is known and not a hold, cancellation or delivery."""
     return intervals.filter(is_candidate()).select("order_id", *_INTERVAL_COLUMNS)

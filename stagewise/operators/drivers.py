@@ -1,9 +1,7 @@
 """Where fulfillment time goes: per-team stage dwell and what precedes SLA breaches.
 
-Both analyses start from stage intervals (one row per log row, with exact
-hundredths ``_h``) and fact orders. Interval rows are first reduced to one row
-per (order, stage), so a huge order adds only a handful of rows to the joins
-and final groupings; every grouping is partial plus final.
+Both analyses start from ``fact.fact_with_stages``, in which each order carries its
+totals per stage, so a huge order adds only a handful of rows to the groupings.
 """
 
 from __future__ import annotations
@@ -13,8 +11,6 @@ from pyspark.sql import functions as F
 
 from stagewise.functions.scalars import mean_hundredths_2dp
 from stagewise.operators.eventlog import PLAN_STAGES
-from stagewise.operators.fact import summary_from_intervals
-from stagewise.operators.sla import sla_stage_default
 
 # Plan stages whose dwell is work done before delivery; Delivered ends the plan.
 WORK_STAGES = tuple(s for s in PLAN_STAGES if s != "Delivered")
@@ -26,25 +22,15 @@ def _ratio(num_h, num_n, den_h, den_n):
     return F.when(F.col(den_h) != 0, (F.col(num_h).cast("double") / F.col(num_n).cast("double")) / den)
 
 
-def stage_dwell_by_team(fact: DataFrame, intervals: DataFrame) -> DataFrame:
+def stage_dwell_by_team(facts: DataFrame) -> DataFrame:
     """Per team and work stage: orders, visits, mean dwell, all-teams mean and the ratio of the two.
 
-    ``intervals`` comes from ``eventlog.intervals_with_order``; only visits of
-    known duration count. A ratio well above 1 marks a stage where one team is
-    slower than the rest, such as a team that needs three times as long to move
-    orders out of Processing.
+    Only visits of known duration count. A ratio well above 1 marks a stage where one team is slower than the
+    rest, such as a team that needs three times as long to move orders out of Processing.
     """
-    per_order = (
-        intervals.filter(F.col("from_stage").isin(*WORK_STAGES) & F.col("_h").isNotNull())
-        .groupBy("order_id", F.col("from_stage").alias("stage"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_h").alias("_hs"))
-    )
-    teams = fact.filter(F.col("fulfillment_team").isNotNull()).select("order_id", F.col("fulfillment_team").alias("team"))
-    team_stage = (
-        per_order.join(teams, "order_id")
-        .groupBy("team", "stage")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("_n").alias("visits"), F.sum("_hs").alias("_hs"))
-    )
+    rows = facts.where(F.col("fulfillment_team").isNotNull()).select(F.col("fulfillment_team").alias("team"), F.inline("stages"))
+    team_stage = rows.where(F.col("stage").isin(*WORK_STAGES) & (F.col("timed_n") > 0)).groupBy("team", "stage").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("timed_n").alias("visits"), F.sum("timed_h").alias("_hs"))
     # At most (teams x stages) rows: the per-stage totals are a small window.
     by_stage = Window.partitionBy("stage")
     withall = team_stage.select(
@@ -62,44 +48,29 @@ def stage_dwell_by_team(fact: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
-def shipped_verdicts(headers: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Shipped fact orders with their first shipment time and default SLA verdict."""
-    summary = summary_from_intervals(intervals).filter(
-        (F.col("was_cancelled") == 0) & F.col("shipped_at").isNotNull()
-    ).select("order_id", "shipped_at")
-    rows = headers.select("order_id", "priority", "order_date").join(summary, "order_id")
-    return rows.select("order_id", "shipped_at", sla_stage_default().alias("sla_stage"))
-
-
-def sla_breach_drivers(verdicts: DataFrame, intervals: DataFrame) -> DataFrame:
+def sla_breach_drivers(facts: DataFrame) -> DataFrame:
     """Per SLA verdict and stage: where shipped orders spent their time before shipping.
 
-    ``verdicts`` holds (order_id, shipped_at, sla_stage) per shipped fact order.
     An interval counts when its duration is known and it ended no later than
     the order's first shipment. ``avg_hours_per_order`` spreads a stage's hours
     over all shipped orders of the verdict, and ``share_of_time`` is the
     stage's part of the verdict's pre-shipment hours; comparing Breached with
     On-Time shows which stages drive breaches.
     """
-    pre = (
-        intervals.filter(F.col("_h").isNotNull() & F.col("from_stage").isNotNull())
-        .select("order_id", "from_stage", "exited_at", "_h")
-        .join(verdicts, "order_id")
-        .filter(F.col("exited_at") <= F.col("shipped_at"))
-        .groupBy("order_id", "sla_stage", F.col("from_stage").alias("stage"))
-        .agg(F.sum("_h").alias("_hs"))
-    )
-    per_stage = pre.groupBy("sla_stage", "stage").agg(F.count(F.lit(1)).alias("orders"), F.sum("_hs").alias("_hs"))
-    per_verdict = verdicts.groupBy("sla_stage").agg(F.count(F.lit(1)).alias("verdict_orders"))
-    # At most (verdicts x stages) rows.
-    by_verdict = Window.partitionBy("sla_stage")
-    rows = per_stage.join(per_verdict, "sla_stage").select(
-        "*", F.sum("_hs").over(by_verdict).alias("_total_hs")
+    # An empty stage stands for the order itself, so that one grouping also counts the orders of a verdict.
+    stages = F.filter("stages", lambda s: s["stage"].isNotNull() & (s["before_n"] > 0))
+    named = F.transform(stages, lambda s: F.struct(s["stage"].alias("stage"), s["before_h"].alias("h")))
+    order = F.array(F.struct(F.lit(None).cast("string").alias("stage"), F.lit(0).cast("long").alias("h")))
+    per_stage = (
+        facts.where(F.col("shipped_at").isNotNull()).select("sla_stage", F.inline(F.concat(named, order)))
+        .groupBy("sla_stage", "stage").agg(F.count(F.lit(1)).alias("orders"), F.sum("h").alias("_hs"))
     )
-    return rows.select(
-        F.col("sla_stage").alias("sla_status"), "stage",
-        F.col("orders").cast("long").alias("orders"),
-        F.col("verdict_orders").cast("long").alias("verdict_orders"),
+    by_verdict = Window.partitionBy("sla_stage")  # at most (verdicts x stages) rows
+    rows = per_stage.select(
+        "*", F.sum("_hs").over(by_verdict).alias("_total_hs"),
+        F.max(F.when(F.col("stage").isNull(), F.col("orders"))).over(by_verdict).alias("verdict_orders"))
+    return rows.where(F.col("stage").isNotNull()).select(
+        F.col("sla_stage").alias("sla_status"), "stage", "orders", "verdict_orders",
         (F.col("_hs").cast("double") / F.lit(100.0)).alias("total_hours"),
         mean_hundredths_2dp(F.col("_hs"), F.col("verdict_orders")).alias("avg_hours_per_order"),
         F.when(F.col("_total_hs") != 0, F.col("_hs").cast("double") / F.col("_total_hs").cast("double"))

@@ -91,19 +91,21 @@ def last_in_log_order(log: DataFrame, carry: list[str], spec: LogSpec = ORDER_LO
     )
 
 
-def intervals_with_order(log: DataFrame, spec: LogSpec = ORDER_LOG, skew: SkewConfig = DEFAULT_SKEW) -> DataFrame:
+def intervals_with_order(log: DataFrame, spec: LogSpec = ORDER_LOG, skew: SkewConfig = DEFAULT_SKEW,
+                         lowest: dict[str, Column] | None = None) -> DataFrame:
     """Stage intervals that keep the log-order position ``_rn`` and hundredths ``_h``.
 
     One row per log row: from_stage/entered_at are the row's own stage and
     time, to_stage/exited_at those of the key's next row in log order (null for
     the last row), and hours_in_stage the difference rounded to 2 decimals.
+    ``lowest`` names further columns, see ``sequence``.
     """
     extra = [spec.id_col] if spec.id_col else []
     base = log.select(spec.key, spec.stage, spec.ts, *extra)
     if spec.key != ORDER_LOG.key:
         base = base.filter(F.col(spec.key).isNotNull())
     keyed, order = with_log_order(base, spec)
-    seq = sequence(keyed, [spec.key], order, [spec.stage, spec.ts], spec.ts, skew)
+    seq = sequence(keyed, [spec.key], order, [spec.stage, spec.ts], spec.ts, skew, lowest)
     h = hundredths_of_hour(F.col(spec.ts), F.col(f"_next_{spec.ts}"))
     return seq.select(
         spec.key,
@@ -116,6 +118,7 @@ def intervals_with_order(log: DataFrame, spec: LogSpec = ORDER_LOG, skew: SkewCo
         h.alias("_h"),
         F.col("_rn"),
         F.col("_has_next"),
+        *(lowest or {}),
     )
 
 

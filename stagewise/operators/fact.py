@@ -16,6 +16,7 @@ from stagewise.operators.bottleneck import bottleneck_agg
 from stagewise.operators.eventlog import ORDER_LOG, intervals_with_order
 from stagewise.operators.sequence import DEFAULT_SKEW, SkewConfig
 from stagewise.operators.sla import breached_flag, sla_stage_default, sla_stage_nullable
+from stagewise.operators.stage_totals import stage_totals
 from stagewise.operators.timeline import flag_aggs, milestone_aggs
 from stagewise.sources.tables import ORDER_COLUMNS
 
@@ -76,20 +77,10 @@ def fact_order_performance(headers: DataFrame, log: DataFrame, skew: SkewConfig
     return _fact_rows(_active_orders(headers, log, skew))
 
 
-def order_states(headers: DataFrame, log: DataFrame, skew: SkewConfig = DEFAULT_SKEW) -> DataFrame:
-    """The 17 fact columns for every order with a header and a log, cancelled ones included.
-
-    Cancelled orders carry ``was_cancelled = 1``; keeping them lets a store of
-    per-order states drop them by a filter instead of a delete.
-    """
-    summary = order_summary(log.select("order_id", "stage", "timestamp"), skew)
-    return _fact_rows(headers.select(*ORDER_COLUMNS).join(summary, "order_id", "inner"))
-
-
-def fact_from_intervals(headers: DataFrame, iv: DataFrame) -> DataFrame:
-    """The 17-column fact from already computed intervals, so callers can share one interval pass."""
-    summary = summary_from_intervals(iv)
-    return _fact_rows(headers.select(*ORDER_COLUMNS).join(summary.filter(F.col("was_cancelled") == 0), "order_id"))
+def fact_with_stages(headers: DataFrame, log: DataFrame, skew: SkewConfig = DEFAULT_SKEW) -> DataFrame:
+    """The fact with ``shipped_at`` and ``stages``, the order's totals per stage, from one pass over the log."""
+    summary = stage_totals(log.select("order_id", "stage", "timestamp"), skew).where(F.col("was_cancelled") == 0)
+    return _fact_rows(headers.select(*ORDER_COLUMNS).join(summary, "order_id"), "shipped_at", "stages")
 
 
 def fact_from_state(rows: DataFrame) -> DataFrame:
@@ -97,7 +88,7 @@ def fact_from_state(rows: DataFrame) -> DataFrame:
     return _fact_rows(rows)
 
 
-def _fact_rows(active: DataFrame) -> DataFrame:
+def _fact_rows(active: DataFrame, *more: str) -> DataFrame:
     rows = active.select("*", *elapsed_columns())
     rows = rows.withColumn("sla_stage", sla_stage_default())
     return rows.select(
@@ -105,7 +96,7 @@ def _fact_rows(active: DataFrame) -> DataFrame:
         "time_to_confirm_hours", "time_to_ship_hours", "time_to_deliver_hours",
         "was_backordered", "was_cancelled", "sla_stage",
         breached_flag(F.col("sla_stage"), nullable=False).alias("sla_breached"),
-        F.col("_bn.stage").alias("bottleneck_stage"),
+        F.col("_bn.stage").alias("bottleneck_stage"), *more,
     )
 
 

@@ -18,6 +18,7 @@ from stagewise.functions.scalars import (
     tenths_from_hundredths,
 )
 from stagewise.operators.sla import TIERS
+from stagewise.operators.timeline import is_work_stage
 
 REGIONS = ("Northeast", "Southeast", "Midwest", "Southwest", "West")
 PRIORITIES = ("Critical", "Expedited", "Standard")
@@ -138,50 +139,26 @@ def filter_options(fact: DataFrame) -> DataFrame:
     return pairs.withColumn("position", F.row_number().over(w))
 
 
-def team_stage_bottlenecks(fact: DataFrame, candidates: DataFrame) -> DataFrame:
+def team_stage_bottlenecks(facts: DataFrame) -> DataFrame:
     """Per team and candidate stage: intervals, mean hours and orders it bottlenecked.
 
-    Candidates are first reduced to one row per (order, stage), so a huge order
-    contributes a handful of rows to the join with the fact.
+    ``facts`` comes from ``fact.fact_with_stages``: an order adds one row for each of its stages.
     """
-    per_order = candidates.groupBy("order_id", "from_stage").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(hundredths("hours_in_stage")).alias("_hs"),
-        F.count("hours_in_stage").alias("_hn"),
-    )
-    teams = fact.filter(F.col("fulfillment_team").isNotNull()).select("order_id", "fulfillment_team")
-    stage_stats = (
-        per_order.join(teams, "order_id")
-        .groupBy(F.col("fulfillment_team").alias("team"), F.col("from_stage").alias("stage"))
-        .agg(F.sum("_n").alias("intervals"), F.sum("_hs").alias("_hs"), F.sum("_hn").alias("_hn"))
-    )
-    bottlenecked = (
-        fact.filter(F.col("fulfillment_team").isNotNull() & F.col("bottleneck_stage").isNotNull())
-        .groupBy(F.col("fulfillment_team").alias("team"), F.col("bottleneck_stage").alias("stage"))
-        .agg(F.count(F.lit(1)).alias("bottleneck_orders"))
-    )
-    return stage_stats.join(bottlenecked, ["team", "stage"], "left").select(
-        "team", "stage", F.col("intervals").cast("long").alias("intervals"),
-        mean_hundredths_2dp(F.col("_hs"), F.col("_hn")).alias("avg_hours"),
-        F.coalesce(F.col("bottleneck_orders"), F.lit(0)).cast("long").alias("bottleneck_orders"),
+    rows = facts.where(F.col("fulfillment_team").isNotNull()).select("fulfillment_team", "bottleneck_stage", F.inline("stages"))
+    return (
+        rows.where(is_work_stage("stage") & (F.col("moves") > 0)).groupBy(F.col("fulfillment_team").alias("team"), "stage")
+        .agg(F.sum("moves").alias("intervals"), mean_hundredths_2dp(F.sum("moved_h"), F.sum("moved_n")).alias("avg_hours"),
+             F.count_if(F.col("stage") == F.col("bottleneck_stage")).alias("bottleneck_orders"))
     )
 
 
-def region_transit_hours(fact: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Mean Shipped-to-Delivered interval hours per region, over fact orders."""
-    legs = (
-        intervals.filter((F.col("from_stage") == "Shipped") & (F.col("to_stage") == "Delivered")
-                         & F.col("hours_in_stage").isNotNull())
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(hundredths("hours_in_stage")).alias("_hs"))
-    )
-    regions = fact.filter(F.col("region").isNotNull()).select("order_id", "region")
+def region_transit_hours(facts: DataFrame) -> DataFrame:
+    """Mean Shipped-to-Delivered interval hours per region, over the orders of ``fact.fact_with_stages``."""
+    legs = facts.where(F.col("region").isNotNull()).select("region", F.inline("stages"))
     return (
-        legs.join(regions, "order_id")
-        .groupBy("region")
-        .agg(F.sum("_n").alias("intervals"), F.sum("_hs").alias("_hs"))
-        .select("region", F.col("intervals").cast("long").alias("intervals"),
-                mean_hundredths(F.col("_hs"), F.col("intervals")).alias("avg_transit_hours"))
+        legs.where((F.col("stage") == "Shipped") & (F.col("delivered_n") > 0)).groupBy("region")
+        .agg(F.sum("delivered_n").alias("intervals"),
+             mean_hundredths(F.sum("delivered_h"), F.sum("delivered_n")).alias("avg_transit_hours"))
     )
 
 

@@ -4,8 +4,8 @@ Status logs are keyed by order, and one standing order can hold a large share
 of all rows. A plain ``Window.partitionBy(key)`` would send every row of such a
 key to one task. Here a key whose row count passes ``SkewConfig.hot_rows`` is
 split into time slices of about ``slice_rows`` rows; the window runs per
-(key, slice), and a small table of per-slice counts and first rows, bounded by
-``max_slices`` rows and therefore safe to broadcast, stitches the slices back
+(key, slice), and a small table of per-slice counts and first rows, with a row
+for each slice, stitches the slices back
 together. Slices are a pure function of each row's time, so every branch of
 the plan and every retried task assigns the same slice.
 """
@@ -63,7 +63,7 @@ def hot_key_slices(df: DataFrame, keys: list[str], ts: str, skew: SkewConfig) ->
     carries at most one row per sampled key and task). Every key over the
     threshold is split, into slices whose number follows from its own size.
     There is at most one such key per ``skew.hot_rows`` log rows, and one slice
-    per ``skew.slice_rows``, which bounds the two tables that are broadcast. With sampling, a key is taken when its sampled
+    per ``skew.slice_rows``, so Spark will mostly broadcast the two tables, but is free not to. With sampling, a key is taken when its sampled
     count reaches half the expected count at the threshold, so a key at the
     threshold is missed only with negligible probability; keys somewhat below
     it may be split too, which changes no result. Sampled time bounds are
@@ -91,6 +91,11 @@ def hot_key_slices(df: DataFrame, keys: list[str], ts: str, skew: SkewConfig) ->
     return None if stats.isEmpty() else stats
 
 
+def _whole(w):
+    """The same window over all rows of its partition."""
+    return w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def sequence(
     df: DataFrame,
     keys: list[str],
@@ -98,14 +103,17 @@ def sequence(
     carry: list[str],
     ts: str,
     skew: SkewConfig = DEFAULT_SKEW,
+    lowest: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Number rows within ``keys`` by ``order`` and attach each row's successor.
 
     ``order`` names columns that already sort ascending in the wanted order
     (null handling made explicit by the caller); ``ts`` must be monotone in that
     order (it is its first component, with nulls first). Adds ``_rn`` (1-based
-    position), ``_has_next`` and ``_next_<c>`` for every ``c`` in ``carry``.
+    position), ``_has_next`` and ``_next_<c>`` for every ``c`` in ``carry``. Each name in ``lowest`` becomes a column
+    with the smallest value of its expression among all rows of the key.
     """
+    lowest = lowest or {}
     slices = hot_key_slices(df, keys, ts, skew) if skew is not None else None
     if slices is None:
         w = Window.partitionBy(*keys).orderBy(*order)
@@ -114,9 +122,9 @@ def sequence(
         )
         for c in carry:
             out = out.withColumn(f"_next_{c}", F.lead(c).over(w))
-        return out
+        return out.select("*", *[F.min(e).over(_whole(w)).alias(name) for name, e in lowest.items()])
 
-    x = df.join(F.broadcast(slices), keys, "left").withColumn(
+    x = df.join(slices, keys, "left").withColumn(
         "_slice",
         F.when(F.col("_k").isNull(), F.lit(0))
         .when(F.col(ts).isNull(), F.lit(-1))
@@ -143,13 +151,15 @@ def sequence(
     for c in carry:
         local = local.withColumn(f"_lnext_{c}", F.lead(c).over(w))
 
+    local = local.select("*", *[F.min(e).over(_whole(w)).alias(f"_l_{name}") for name, e in lowest.items()])
+
     # Per-slice counts and first rows of hot keys only.
     first = F.min_by(F.struct(*[F.col(c).alias(c) for c in carry]) if carry else F.lit(True),
                      F.struct(*order))
     per_slice = (
         x.filter(F.col("_k").isNotNull())
         .groupBy(*keys, "_slice")
-        .agg(F.count(F.lit(1)).alias("_n"), first.alias("_first"))
+        .agg(F.count(F.lit(1)).alias("_n"), first.alias("_first"), *[F.min(e).alias(f"_s_{name}") for name, e in lowest.items()])
     )
     ws = Window.partitionBy(*keys).orderBy("_slice")
     stitch = per_slice.select(
@@ -157,8 +167,9 @@ def sequence(
         "_slice",
         F.coalesce(F.sum("_n").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.lead("_first").over(ws).alias("_next_first"),
+        *[F.min(f"_s_{name}").over(_whole(ws)).alias(f"_s_{name}") for name in lowest],
     )
-    joined = local.join(F.broadcast(stitch), [*keys, "_slice"], "left")
+    joined = local.join(stitch, [*keys, "_slice"], "left")
     is_tail = ~F.col("_lnext")
     hot_tail = is_tail & F.col("_next_first").isNotNull()
     out = joined.withColumn("_rn", F.col("_lrn") + F.coalesce(F.col("_before"), F.lit(0))).withColumn(
@@ -169,5 +180,7 @@ def sequence(
             f"_next_{c}",
             F.when(hot_tail, F.col("_next_first").getField(c)).otherwise(F.col(f"_lnext_{c}")),
         )
-    drop = ["_lrn", "_lnext", "_before", "_next_first", "_slice", "_k"] + [f"_lnext_{c}" for c in carry]
+    for name in lowest:
+        out = out.withColumn(name, F.when(F.col("_k").isNull(), F.col(f"_l_{name}")).otherwise(F.col(f"_s_{name}")))
+    drop = [f"_{part}_{name}" for part in "ls" for name in lowest] + ["_lrn", "_lnext", "_before", "_next_first", "_slice", "_k"] + [f"_lnext_{c}" for c in carry]
     return out.drop(*drop)

@@ -6,9 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagewise.operators import bottleneck as B
 from stagewise.operators import drivers as D
-from stagewise.operators import eventlog as E
 from stagewise.operators import fact as FT
 from stagewise.operators import metrics as M
 from stagewise.operators import timeline as TL
@@ -18,6 +16,10 @@ from stagewise.plans.sql_fragments import FACT_CTE, TIMELINE_CTE, pct_1dp
 from stagewise.sources import tables as T
 
 
+def _with_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FT.fact_with_stages(T.order_headers(spark, data_dir), T.status_log(spark, data_dir))
+
+
 def on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent On-Time among fact orders with a known verdict."""
     return M.on_time_rate(fact(spark, data_dir))
@@ -180,9 +182,7 @@ FROM v
 
 def team_stage_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and candidate stage: mean hours spent there and orders it bottlenecked."""
-    iv = E.intervals_with_order(T.status_log(spark, data_dir).select("order_id", "stage", "timestamp"))
-    fact_rows = FT.fact_from_intervals(T.order_headers(spark, data_dir), iv)
-    return M.team_stage_bottlenecks(fact_rows, B.bottleneck_candidates(iv))
+    return M.team_stage_bottlenecks(_with_stages(spark, data_dir))
 
 
 TEAM_STAGE_BOTTLENECKS_SQL = f"""
@@ -205,9 +205,7 @@ FROM s LEFT JOIN b USING (team, stage)
 
 def region_transit_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean shipment-to-delivery hours per region for fact orders."""
-    iv = E.intervals_with_order(T.status_log(spark, data_dir).select("order_id", "stage", "timestamp"))
-    fact_rows = FT.fact_from_intervals(T.order_headers(spark, data_dir), iv)
-    return M.region_transit_hours(fact_rows, iv)
+    return M.region_transit_hours(_with_stages(spark, data_dir))
 
 
 REGION_TRANSIT_HOURS_SQL = f"""
@@ -221,9 +219,7 @@ GROUP BY f.region
 
 def stage_dwell_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and work stage: mean dwell hours next to all teams' mean, to spot a slow team."""
-    iv = E.intervals_with_order(T.status_log(spark, data_dir).select("order_id", "stage", "timestamp"))
-    fact_rows = FT.fact_from_intervals(T.order_headers(spark, data_dir), iv)
-    return D.stage_dwell_by_team(fact_rows, iv)
+    return D.stage_dwell_by_team(_with_stages(spark, data_dir))
 
 
 _MEAN_2DP = "CASE WHEN {n} > 0 THEN (sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})))::DOUBLE / 100 END"
@@ -250,9 +246,7 @@ FROM ts JOIN st USING (stage)
 
 def sla_breach_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SLA verdict and stage: hours spent before shipment and each stage's share of them."""
-    iv = E.intervals_with_order(T.status_log(spark, data_dir).select("order_id", "stage", "timestamp"))
-    verdicts = D.shipped_verdicts(T.order_headers(spark, data_dir), iv)
-    return D.sla_breach_drivers(verdicts, iv)
+    return D.sla_breach_drivers(_with_stages(spark, data_dir))
 
 
 SLA_BREACH_DRIVERS_SQL = f"""

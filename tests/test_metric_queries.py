@@ -54,21 +54,24 @@ def test_breach_drivers_count_time_up_to_the_first_shipment(spark):
     import datetime as dt
 
     from stagewise.operators import drivers as D
-    from stagewise.operators import eventlog as E
+    from stagewise.operators import fact as FT
+    from stagewise.operators.sequence import SkewConfig
 
     # Made-up orders: A (Critical) ships after 30 h and breaches; B (Standard) ships after 10 h.
     t = dt.datetime(2024, 2, 1, 0, 0)
     h = dt.timedelta(hours=1)
     headers = spark.createDataFrame(
-        [("A", "Critical", t), ("B", "Standard", t)], "order_id string, priority string, order_date timestamp_ntz")
+        [(o, "Buyer", "West", "Team A", p, "Apparel", t, 1.0, 1) for o, p in (("A", "Critical"), ("B", "Standard"))],
+        "order_id string, buyer_name string, region string, fulfillment_team string, priority string, "
+        "product_category string, order_date timestamp_ntz, order_value_usd double, total_units bigint")
     log = spark.createDataFrame(
         [("A", "Received", t), ("A", "Processing", t + 2 * h), ("A", "Shipped", t + 30 * h),
          ("A", "Shipped", t + 31 * h), ("A", "Delivered", t + 50 * h),
          ("B", "Received", t), ("B", "Processing", t + 4 * h), ("B", "Shipped", t + 10 * h)],
         "order_id string, stage string, timestamp timestamp_ntz")
-    iv = E.intervals_with_order(log)
-    got = {(r["sla_status"], r["stage"]): r for r in
-           D.sla_breach_drivers(D.shipped_verdicts(headers, iv), iv).collect()}
+    whole, split = (FT.fact_with_stages(headers, log, skew) for skew in (None, SkewConfig(hot_rows=4, slice_rows=2)))
+    assert sorted(D.sla_breach_drivers(whole).collect()) == sorted(D.sla_breach_drivers(split).collect())
+    got = {(r["sla_status"], r["stage"]): r for r in D.sla_breach_drivers(whole).collect()}
     # Intervals ending at or before the first shipment count; later ones (Shipped -> Shipped, -> Delivered) do not.
     assert set(got) == {("Breached", "Received"), ("Breached", "Processing"),
                         ("On-Time", "Received"), ("On-Time", "Processing")}

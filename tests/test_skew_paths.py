@@ -64,3 +64,9 @@ def test_sampled_detection_splits_and_matches(spark, odd):
     _same(E.ranked_logs(log, skew=SAMPLED), E.ranked_logs(log, skew=None))
     iv = E.intervals_with_order(log, skew=SAMPLED)
     assert_same(B.ranked_stages(iv, skew=SAMPLED), odd, core.RANKED_STAGES_SQL)
+
+
+def test_sliced_stage_totals_match(spark, odd):
+    headers, log = T.order_headers(spark, odd), T.status_log(spark, odd)
+    sliced, whole = (FT.fact_with_stages(headers, log, skew).selectExpr("* EXCEPT (stages)", "inline(stages)") for skew in (TINY, None))
+    _same(sliced, whole)
