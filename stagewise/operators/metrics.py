@@ -24,6 +24,7 @@ REGIONS = ("Northeast", "Southeast", "Midwest", "Southwest", "West")
 PRIORITIES = ("Critical", "Expedited", "Standard")
 TEAMS = ("Team A", "Team B", "Team C", "Team D")
 CATEGORIES = ("Electronics", "Apparel", "Industrial", "Food & Bev", "Home Goods")
+FILTERS = {"regions": REGIONS, "priorities": PRIORITIES, "teams": TEAMS, "categories": CATEGORIES}
 
 
 def hundredths(col: str) -> Column:
@@ -197,12 +198,7 @@ def backorder_impact(fact: DataFrame) -> DataFrame:
 def report_filters(headers: DataFrame) -> DataFrame:
     """The report's fixed filter lists; one row whatever the input holds."""
     spark = headers.sparkSession
-    return spark.range(1).select(
-        F.array(*[F.lit(v) for v in REGIONS]).alias("regions"),
-        F.array(*[F.lit(v) for v in PRIORITIES]).alias("priorities"),
-        F.array(*[F.lit(v) for v in TEAMS]).alias("teams"),
-        F.array(*[F.lit(v) for v in CATEGORIES]).alias("categories"),
-    )
+    return spark.range(1).select(*[F.array(*map(F.lit, values)).alias(name) for name, values in FILTERS.items()])
 
 
 def report_meta(fact: DataFrame, generated_at: str) -> DataFrame:

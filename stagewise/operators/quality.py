@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCEPTED_SLA = ("On-Time", "Breached")
-CHECK_NAMES = ("not_empty", "non_negative_ship_time", "accepted_sla_values", "all_checks")
 
 
 class FactValidationError(ValueError):
@@ -52,15 +51,24 @@ def single_check(fact: DataFrame, name: str) -> DataFrame:
     return validation_report(fact).filter(F.col("check") == name)
 
 
-def rule_violations(fact: DataFrame) -> DataFrame:
-    """One row per (fact row, broken rule) with the offending value as text."""
+def _violations() -> Column:
+    """The rules that a fact row breaks, with the offending value as text."""
     ship = F.col("time_to_ship_hours")
     neg = F.when(ship < 0, F.struct(F.lit("negative_ship_time").alias("rule"),
                                      F.format_string("%.2f", ship).alias("value")))
     bad = F.when(_bad_sla().isNotNull(), F.struct(F.lit("unaccepted_sla_value").alias("rule"),
                                                   F.col("sla_stage").alias("value")))
-    return fact.select("order_id", F.explode(F.array_compact(F.array(neg, bad))).alias("_v")).select(
-        "order_id", "_v.rule", "_v.value")
+    return F.array_compact(F.array(neg, bad))
+
+
+def rule_violations(fact: DataFrame) -> DataFrame:
+    """One row per (fact row, broken rule) with the offending value as text."""
+    return fact.select("order_id", F.inline(_violations()))
+
+
+def valid_rows(fact: DataFrame) -> DataFrame:
+    """The fact rows that break no rule."""
+    return fact.where(F.size(_violations()) == 0)
 
 
 def enforce(report_rows: list) -> None:

@@ -50,9 +50,3 @@ def breached_flag(stage: Column, nullable: bool) -> Column:
     if nullable:
         return F.when(stage == "Breached", 1).when(stage == "On-Time", 0).cast("int")
     return F.when(stage == "Breached", 1).otherwise(0).cast("int")
-
-
-def sla_verdict(timeline: DataFrame, nullable: bool = False) -> DataFrame:
-    """Add sla_stage and sla_breached to rows carrying priority, order_date and shipped_at."""
-    stage = sla_stage_nullable() if nullable else sla_stage_default()
-    return timeline.withColumn("sla_stage", stage).withColumn("sla_breached", breached_flag(F.col("sla_stage"), nullable))

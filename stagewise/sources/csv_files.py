@@ -7,14 +7,12 @@ Fields are read as text with the fixed column list, then typed: times with
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stagewise.sources.sinks import CSV_READ_OPTIONS
-from stagewise.sources.tables import ORDER_COLUMNS
+from stagewise.sources.tables import ORDER_COLUMNS, path_exists
 
 LOG_CSV_COLUMNS = ("order_id", "stage", "timestamp", "event", "notes")
 
@@ -24,7 +22,7 @@ def _text_schema(cols) -> StructType:
 
 
 def _require(path: str) -> None:
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"input CSV not found: {path}")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -48,16 +46,6 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
-def write_text_document(spark: SparkSession, text: str, path: str) -> None:
-    """Replace ``path`` with a single text file holding ``text``."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-
-
-def write_json_document(spark: SparkSession, doc: dict, path: str) -> None:
-    """Replace ``path`` with one UTF-8 JSON document; nulls are kept."""
-    write_text_document(spark, json.dumps(doc, ensure_ascii=False, default=str), path)
-
-
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Replace ``path`` with JSON lines, keeping null fields."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").option(

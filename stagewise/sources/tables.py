@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ORDER_COLUMNS = (
     "order_id", "buyer_name", "region", "fulfillment_team", "priority",
@@ -22,10 +21,16 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists where Spark would read it, also on a cluster's shared file system."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table; a missing table is an error before any work starts."""
     path = table_path(data_dir, name)
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"input table not found: {path}")
     return spark.read.parquet(path)
 
@@ -48,8 +53,3 @@ def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "events")
-
-
-def order_day(col: str = "order_date"):
-    """Calendar day of a zone-less time."""
-    return F.to_date(F.col(col))

@@ -5,8 +5,10 @@ import io
 import os
 import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stagewise.operators import fact as FT
 from stagewise.operators import quality as Qy
@@ -14,6 +16,8 @@ from stagewise.plans import batch as BT
 from stagewise.plans.incremental import FactStore, incremental_upsert, slice_bounds
 from stagewise.sources import csv_landing as CL
 from stagewise.sources import tables as T
+from stagewise.sources.versions import Versions
+from tests.oracle import assert_same
 
 LOG_COLS = "order_id string, stage string, timestamp timestamp_ntz, event string, notes string, loaded_at timestamp_ntz"
 
@@ -148,27 +152,65 @@ def test_failed_validation_publishes_nothing(spark, odd, scratch):
     with pytest.raises(Qy.FactValidationError) as err:
         BT.run_etl(spark, T.order_headers(spark, odd), T.status_log(spark, odd), scratch)
     assert "non_negative_ship_time" in str(err.value)
-    assert not os.path.exists(os.path.join(scratch, "fact_order_performance"))
-    assert not os.path.exists(os.path.join(scratch, "exports"))
+    assert Versions(spark, scratch).current() is None and not os.listdir(os.path.join(scratch, "versions"))
 
 
 def test_clean_run_publishes_and_reruns_identically(spark, sf001, scratch):
-    from pyspark.sql import functions as F
-
     headers = T.order_headers(spark, sf001)
     log = T.status_log(spark, sf001)
     early = log.join(headers.select("order_id", "order_date"), "order_id", "left").filter(
         (F.col("stage") == "Shipped") & (F.col("timestamp") < F.col("order_date"))).select(*T.LOG_COLUMNS)
     clean = log.exceptAll(early)
     first = BT.run_etl(spark, headers, clean, scratch, "2024-07-04T00:00:00+00:00")
-    a = spark.read.parquet(os.path.join(scratch, "fact_order_performance")).collect()
+    a = spark.read.parquet(os.path.join(first.folder, "fact_order_performance")).collect()
     second = BT.run_etl(spark, headers, clean, scratch, "2024-07-04T00:00:00+00:00")
-    b = spark.read.parquet(os.path.join(scratch, "fact_order_performance")).collect()
-    assert first.published and second.published and sorted(a) == sorted(b)
+    b = spark.read.parquet(os.path.join(second.folder, "fact_order_performance")).collect()
+    assert Versions(spark, scratch).current() == second.folder != first.folder and sorted(a) == sorted(b)
     assert first.fact_rows == len(a)
-    summary = spark.read.text(os.path.join(scratch, "exports", "report", "summary")).collect()[0][0]
-    assert '"total_orders": %d' % len(a) in summary
-    assert spark.read.json(os.path.join(scratch, "exports", "report", "table")).count() == len(a)
+    summary = spark.read.json(os.path.join(second.folder, "exports", "report", "summary")).collect()
+    assert len(summary) == 1 and summary[0].meta.total_orders == len(a)
+    assert spark.read.json(os.path.join(second.folder, "exports", "report", "table")).count() == len(a)
+
+
+def test_a_failure_between_any_two_writes_leaves_the_earlier_version(spark, odd, scratch, monkeypatch):
+    fact = FT.fact_order_performance(T.order_headers(spark, odd), T.status_log(spark, odd)).cache()
+    first = BT.publish_valid(spark, fact.limit(20), scratch, "2024-07-04")
+    files = sorted(str(f) for f in Path(first).rglob("*"))
+    steps = ("write_table", "write_csv", "write_json_lines", "remove_own_output")
+    for step in steps:
+        write, calls = getattr(BT.sinks, step), []
+        for fails_at in range(1, 5):
+            calls.clear()
+
+            def failing(*args):
+                calls.append(args)
+                if len(calls) == fails_at:
+                    raise OSError("disk full")
+                return write(*args)
+
+            monkeypatch.setattr(BT.sinks, step, failing)
+            try:
+                BT.publish_valid(spark, fact, scratch, "2024-07-04")
+            except OSError:
+                assert Versions(spark, scratch).current() == first and sorted(str(f) for f in Path(first).rglob("*")) == files
+            else:
+                break
+            finally:
+                monkeypatch.undo()
+        assert fails_at > 1, step
+        first = Versions(spark, scratch).current()
+        files = sorted(str(f) for f in Path(first).rglob("*"))
+    assert len(os.listdir(os.path.join(scratch, "versions"))) == 1 + len(steps)
+
+
+def test_only_valid_rows_are_published(spark, odd, scratch):
+    assert_same(BT.publish_valid_fact(spark, odd, scratch), odd, BT.VALID_FACT_SQL)
+    version = Versions(spark, scratch).current()
+    fact = FT.fact_order_performance(T.order_headers(spark, odd), T.status_log(spark, odd))
+    assert spark.read.parquet(f"{version}/quarantine").exceptAll(Qy.rule_violations(fact)).isEmpty()
+    with pytest.raises(BT.NoValidRows):
+        BT.publish_valid(spark, fact.withColumn("time_to_ship_hours", F.lit(-1.0)), scratch)
+    assert Versions(spark, scratch).current() == version
 
 
 def test_filtered_export_has_one_output_per_selection(spark, odd, scratch):
@@ -187,15 +229,11 @@ def test_filtered_export_has_one_output_per_selection(spark, odd, scratch):
 
 
 def _slice(log, lower, upper):
-    from pyspark.sql import functions as F
-
     cond = F.col("loaded_at") <= F.lit(upper)
     return log.filter(cond if lower is None else cond & (F.col("loaded_at") > F.lit(lower)))
 
 
 def test_incremental_merges_equal_rebuild_and_are_idempotent(spark, sf001, scratch):
-    from pyspark.sql import functions as F
-
     headers, log = T.order_headers(spark, sf001), T.status_log(spark, sf001)
     cuts = slice_bounds(log, 3)
     store = FactStore(spark, os.path.join(scratch, "store"))
@@ -219,8 +257,6 @@ def test_incremental_merges_equal_rebuild_and_are_idempotent(spark, sf001, scrat
 def test_incremental_merge_drops_an_order_cancelled_later(spark, scratch):
     import datetime as dt
 
-    from pyspark.sql import functions as F
-
     # Made-up orders: A is cancelled by a row that arrives in the second slice; B and C stay; C has no order date.
     t = dt.datetime(2024, 3, 1, 8, 0)
     headers = spark.createDataFrame(
@@ -253,8 +289,6 @@ def test_empty_store_reads_as_an_empty_fact(spark, scratch):
 def test_incremental_merge_appends_in_order_rows_and_rebuilds_late_ones(spark, scratch):
     import datetime as dt
 
-    from pyspark.sql import functions as F
-
     # Made-up order log: A gets in-order rows in every slice; B gets a late row that falls inside its
     # stored history in slice 3; C appears only in slice 2.
     t = dt.datetime(2024, 4, 2, 8, 0)
@@ -286,3 +320,30 @@ def test_incremental_merge_appends_in_order_rows_and_rebuilds_late_ones(spark, s
     again = store.read_fact()
     want = FT.fact_order_performance(headers, log)
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def test_late_rows_read_only_the_buckets_of_their_orders(spark, sf001, scratch):
+    headers, log = T.order_headers(spark, sf001), T.status_log(spark, sf001)
+    store = FactStore(spark, os.path.join(scratch, "store"), buckets=16)
+    store.merge(headers, log, 1)
+    few = headers.select("order_id").orderBy("order_id").limit(2)
+    history = store.history_of(few)
+    buckets = {r[0] for r in few.select(store.bucket).collect()}
+    read = {int(re.search(r"bucket=(\d+)", r[0])[1]) for r in store.buckets_of(few).select(F.input_file_name()).distinct().collect()}
+    assert read <= buckets and len(buckets) <= 2
+    # Files of other buckets are left out before anything is read.
+    scan = store.buckets_of(few)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket", scan)
+    want = log.join(few, "order_id", "left_semi").select("order_id", "stage", "timestamp")
+    assert history.exceptAll(want).isEmpty() and want.exceptAll(history).isEmpty()
+    # An empty slice changes nothing.
+    before = store.read_fact().count()
+    store.merge(headers, log.limit(0), 2)
+    assert store.read_fact().count() == before
+
+
+def test_filtered_export_writes_plain_doubles(spark, odd, scratch):
+    fact = FT.fact_order_performance(T.order_headers(spark, odd), T.status_log(spark, odd)).withColumn("time_to_ship_hours", F.lit(1e7))
+    BT.export_filtered_csv(spark, fact, T.dashboard_selections(spark, odd), os.path.join(scratch, "csv"))
+    lines = spark.read.option("recursiveFileLookup", "true").text(os.path.join(scratch, "csv"))
+    assert lines.where("value LIKE '%,10000000.0,%'").count() > 0 and lines.where("value LIKE '%E7%'").isEmpty()

@@ -99,3 +99,24 @@ def test_cancellation_rate(spark, edge):
 
     h, lg = edge
     assert M.cancellation_rate(h, TL.order_flags(lg)).collect()[0]["cancellation_rate"] == 12.5
+
+
+def test_report_document(spark, edge):
+    from stagewise.plans.report import report_document
+
+    report = report_document(FT.fact_order_performance(*edge), "2024-02-01T00:00:00").first().asDict(recursive=True)
+    assert report["meta"] == {"generated_at": "2024-02-01T00:00:00", "total_orders": 7, "date_range": {"from": "2024-01-01", "to": "2024-01-04"}}
+    assert report["kpis"] == {"total_orders": 7, "on_time_rate": 57.1, "backorder_rate": 14.3, "avg_cycle_time_hrs": 85.2}
+    assert report["charts"] == {
+        "team_ship_time": [{"team": "Team B", "avg_hours": 76.0}, {"team": "Team C", "avg_hours": 76.0},
+                           {"team": "Team A", "avg_hours": 24.0}, {"team": "Team D", "avg_hours": None}],
+        "daily_volume": [{"date": f"2024-01-0{d}", "orders": n} for d, n in ((1, 2), (2, 2), (3, 1), (4, 2))],
+        "sla_by_priority": [{"priority": "Critical", "on_time": 1, "breached": 1}, {"priority": "Expedited", "on_time": 1, "breached": 1},
+                            {"priority": "Standard", "on_time": 2, "breached": 0}],
+        "orders_by_category": [{"category": "Electronics", "count": 3}, {"category": "Apparel", "count": 2},
+                               {"category": "Food & Bev", "count": 1}, {"category": "Industrial", "count": 1}],
+    }
+    assert report["filters"]["teams"] == ["Team A", "Team B", "Team C", "Team D"]
+    empty = report_document(FT.fact_order_performance(*edge).limit(0)).first()
+    assert empty.kpis.asDict() == {"total_orders": 0, "on_time_rate": 0.0, "backorder_rate": 0.0, "avg_cycle_time_hrs": None}
+    assert empty.charts.daily_volume == [] and len(empty.charts.sla_by_priority) == 3

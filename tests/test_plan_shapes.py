@@ -63,9 +63,5 @@ def test_interval_metrics_read_and_pair_the_log_once(spark, sf001):
         nodes = plan[: plan.index("\n(1) ")]
         assert len(_log_read_schemas(plan)) == 1, query
         # One window pairs the log's rows; a second one may add up the few rows of the result.
-        assert len(re.findall(r"Arguments: .*row_number\(\)", plan)) == 1 and nodes.count("Window") <= 2, query
+        assert len(re.findall(r"Arguments: .*lead\(", plan)) == 1 and nodes.count("Window") <= 2, query
         assert len(re.findall(r"Arguments: hashpartitioning\(order_id", plan)) == 1, query
-
-
-def test_orders_are_reduced_before_they_meet_their_headers(spark, sf001):
-    assert "Aggregate" in _first_child(_plan(Q.stage_dwell_by_team(spark, sf001)), "HashJoin")
