@@ -117,12 +117,12 @@ def sequence(
     slices = hot_key_slices(df, keys, ts, skew) if skew is not None else None
     if slices is None:
         w = Window.partitionBy(*keys).orderBy(*order)
-        out = df.withColumn("_rn", F.row_number().over(w)).withColumn(
-            "_has_next", F.lead(F.lit(True)).over(w).isNotNull()
+        kept = [c for c in df.columns if c not in ("_rn", "_has_next")]
+        return df.select(
+            *kept, F.row_number().over(w).alias("_rn"), F.lead(F.lit(True)).over(w).isNotNull().alias("_has_next"),
+            *[F.lead(c).over(w).alias(f"_next_{c}") for c in carry],
+            *[F.min(e).over(_whole(w)).alias(name) for name, e in lowest.items()],
         )
-        for c in carry:
-            out = out.withColumn(f"_next_{c}", F.lead(c).over(w))
-        return out.select("*", *[F.min(e).over(_whole(w)).alias(name) for name, e in lowest.items()])
 
     x = df.join(slices, keys, "left").withColumn(
         "_slice",
