@@ -104,12 +104,29 @@ def bucket_of(doc: np.ndarray, buckets: int) -> np.ndarray:
     return ((mixed ^ mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
 
 
+def _packed(doc: np.ndarray, anchor: np.ndarray) -> bytes:
+    """Documents and anchors with their upper and lower halves apart, which compress better."""
+    halves = np.concatenate((doc.view(np.uint64), anchor)).view(np.uint32).reshape(-1, 2).T
+    return zstandard.compress(halves.tobytes(), 1)
+
+
+def _unpacked(rows: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The documents and anchors of all rows."""
+    docs, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for row in rows:
+        halves = np.frombuffer(zstandard.decompress(row), np.uint32).reshape(2, -1).astype(np.uint64)
+        doc, anchor = (halves[0] | halves[1] << np.uint64(32)).reshape(2, -1)
+        docs.append(doc.view(np.int64))
+        anchors.append(anchor)
+    return np.concatenate(docs), np.concatenate(anchors)
+
+
 def _hits(doc: np.ndarray, anchor: np.ndarray, buckets: int) -> pd.DataFrame:
     """Anchors and the documents that hold them, one row for each bucket of documents."""
     bucket = bucket_of(doc, buckets)
-    order = np.argsort(bucket, kind="stable")
-    rows = [(b, doc[own].tobytes(), anchor[own].tobytes()) for b, own in _groups(bucket[order], order)]
-    return pd.DataFrame(rows, columns=["bucket", "docs", "anchors"])
+    order = np.lexsort((doc, bucket))
+    rows = [(b, _packed(doc[own], anchor[own])) for b, own in _groups(bucket[order], order)]
+    return pd.DataFrame(rows, columns=["bucket", "hits"])
 
 
 def _offer_anchors(batches: Iterator[pd.DataFrame], parts: int, buckets: int) -> Iterator[pd.DataFrame]:
@@ -127,20 +144,19 @@ def _offer_anchors(batches: Iterator[pd.DataFrame], parts: int, buckets: int) ->
         hits = _hits(doc[known], anchor[known], buckets)
         yield hits.assign(part=hits["bucket"] % parts)
         anchor, doc = anchor[new], doc[new]
-        to = anchor >> np.uint64(32)
-        offered = [(int(p), d.tobytes(), a.tobytes()) for (p, a), (_, d) in zip(_groups(to, anchor), _groups(to, doc))]
-        yield pd.DataFrame(offered, columns=["part", "docs", "anchors"]).assign(bucket=-1)
+        to = (anchor >> np.uint64(32)).astype(np.int64)
+        offered = [(p, _packed(d, a)) for (p, a), (_, d) in zip(_groups(to, anchor), _groups(to, doc))]
+        yield pd.DataFrame(offered, columns=["part", "hits"]).assign(bucket=-1)
 
 
 def _shared_anchors(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
     """Anchors that several documents have, with these documents."""
-    anchors, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    offered: list[bytes] = []
     for batch in batches:
         settled = batch["bucket"] >= 0
-        yield batch.loc[settled, ["bucket", "docs", "anchors"]]
-        anchors += map(partial(np.frombuffer, dtype=np.uint64), batch.loc[~settled, "anchors"])
-        docs += map(partial(np.frombuffer, dtype=np.int64), batch.loc[~settled, "docs"])
-    anchor, doc = np.concatenate(anchors), np.concatenate(docs)
+        yield batch.loc[settled, ["bucket", "hits"]]
+        offered += batch.loc[~settled, "hits"]
+    doc, anchor = _unpacked(offered)
     order = np.argsort(anchor, kind="stable")
     anchor, doc = anchor[order], doc[order]
     same = anchor[1:] == anchor[:-1]
@@ -162,11 +178,11 @@ def _with_hits(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame,
 
     Rows are sorted by bucket, with its hits before its texts; only the last bucket can go on in the next batch.
     """
-    hits = pd.DataFrame({"bucket": [], "docs": [], "anchors": []})
+    hits = pd.DataFrame({"bucket": [], "hits": []})
     for batch in batches:
-        isnt_text = batch["docs"].notna()
-        hits = pd.concat([hits, batch.loc[isnt_text, ["bucket", "docs", "anchors"]]])
-        yield (batch[~isnt_text], np.frombuffer(b"".join(hits["docs"]), np.int64), np.frombuffer(b"".join(hits["anchors"]), np.uint64))
+        isnt_text = batch["hits"].notna()
+        hits = pd.concat([hits, batch.loc[isnt_text, ["bucket", "hits"]]])
+        yield batch[~isnt_text], *_unpacked(hits["hits"])
         hits = hits[hits["bucket"] == batch["bucket"].iloc[-1]] if len(batch) else hits
 
 
@@ -304,8 +320,8 @@ def remove_repeats(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     buckets = rows // parts + 1
     known = texts.where("doc_id is not null")
     hits = (
-        known.mapInPandas(partial(_offer_anchors, parts=parts, buckets=buckets), "part int, bucket long, docs binary, anchors binary")
-        .repartitionById(parts, "part").mapInPandas(partial(_shared_anchors, buckets=buckets), "bucket long, docs binary, anchors binary")
+        known.mapInPandas(partial(_offer_anchors, parts=parts, buckets=buckets), "part int, bucket long, hits binary")
+        .repartitionById(parts, "part").mapInPandas(partial(_shared_anchors, buckets=buckets), "bucket long, hits binary")
     )
 
     @F.pandas_udf("long")
@@ -314,7 +330,7 @@ def remove_repeats(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
 
     spans = (
         known.withColumn("bucket", bucket("doc_id")).unionByName(hits.withColumn("doc_id", F.lit(0)), allowMissingColumns=True)
-        .repartition("bucket").sortWithinPartitions("bucket", F.col("docs").isNull())
+        .repartition("bucket").sortWithinPartitions("bucket", F.col("hits").isNull())
         .mapInPandas(partial(_offer_strings, parts=parts), "part int, settled boolean, n int, packed binary")
         .repartitionById(parts, "part").mapInPandas(_repeated_spans, "doc_id long, start long, end long")
         .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("found"))
