@@ -155,7 +155,7 @@ def _shared_anchors(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[p
     for batch in batches:
         settled = batch["bucket"] >= 0
         yield batch.loc[settled, ["bucket", "hits"]]
-        offered += batch.loc[~settled, "hits"]
+        offered.extend(batch.loc[~settled, "hits"])
     doc, anchor = _unpacked(offered)
     order = np.argsort(anchor, kind="stable")
     anchor, doc = anchor[order], doc[order]
