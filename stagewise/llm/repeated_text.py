@@ -195,7 +195,7 @@ def _offer_strings(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.D
         holders, shared = holders[order], shared[order]
         low, high = np.searchsorted(holders, ids), np.searchsorted(holders, ids, "right")
         batch, ids, low, high = batch[high > low], ids[high > low], low[high > low], high[high > low]
-        texts = [(t or "").encode() for t in batch["text"]]
+        texts = list(map(zstandard.decompress, batch["packed"]))
         runs = anchored_runs(texts, parts)
         bounds = np.searchsorted(runs.text, np.arange(len(texts) + 1))
         keep = np.zeros(len(runs.text), bool)
@@ -295,8 +295,8 @@ def _repeated_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for text, found in zip(batch["text"], batch["found"]):
-            data = (text or "").encode()
+        for packed, found in zip(batch["packed"], batch["found"]):
+            data = zstandard.decompress(packed)
             spans = np.array([] if found is None else [(s["start"], s["end"]) for s in found], np.int64).reshape(-1, 2)
             spans = _merged(spans) if len(spans) else spans
             edges = [0, *spans.ravel().tolist(), len(data)]
@@ -328,14 +328,20 @@ def remove_repeats(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     def bucket(ids: pd.Series) -> pd.Series:
         return pd.Series(bucket_of(ids.to_numpy(np.int64), buckets))
 
+    @F.pandas_udf("binary")
+    def pack(column: pd.Series) -> pd.Series:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return pd.Series([compress((t or "").encode()) for t in column], dtype=object)
+
     spans = (
-        known.withColumn("bucket", bucket("doc_id")).unionByName(hits.withColumn("doc_id", F.lit(0)), allowMissingColumns=True)
+        known.select("doc_id", bucket("doc_id").alias("bucket"), pack("text").alias("packed")).unionByName(hits.withColumn("doc_id", F.lit(0)), allowMissingColumns=True)
         .repartition("bucket").sortWithinPartitions("bucket", F.col("hits").isNull())
         .mapInPandas(partial(_offer_strings, parts=parts), "part int, settled boolean, n int, packed binary")
         .repartitionById(parts, "part").mapInPandas(_repeated_spans, "doc_id long, start long, end long")
         .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("found"))
     )
-    return texts.join(spans, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "found").mapInPandas(
+    packed = texts.select("doc_id", pack("text").alias("packed"))
+    return packed.join(spans, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "packed", "found").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, removed array<long>")
 
 
