@@ -129,6 +129,17 @@ def _hits(doc: np.ndarray, anchor: np.ndarray, buckets: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["bucket", "hits"])
 
 
+def _compressed(texts: pd.Series) -> list[bytes]:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress((t or "").encode()) for t in texts]
+
+
+def _with_buckets(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        ids = batch["doc_id"].to_numpy(np.int64)
+        yield pd.DataFrame({"doc_id": ids, "bucket": bucket_of(ids, buckets), "packed": _compressed(batch["text"])})
+
+
 def _offer_anchors(batches: Iterator[pd.DataFrame], parts: int, buckets: int) -> Iterator[pd.DataFrame]:
     """Anchors of a batch, once each, for the task that compares batches; and those that its documents share already."""
     for batch in batches:
@@ -324,17 +335,12 @@ def remove_repeats(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
         .repartitionById(parts, "part").mapInPandas(partial(_shared_anchors, buckets=buckets), "bucket long, hits binary")
     )
 
-    @F.pandas_udf("long")
-    def bucket(ids: pd.Series) -> pd.Series:
-        return pd.Series(bucket_of(ids.to_numpy(np.int64), buckets))
-
     @F.pandas_udf("binary")
     def pack(column: pd.Series) -> pd.Series:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        return pd.Series([compress((t or "").encode()) for t in column], dtype=object)
+        return pd.Series(_compressed(column), dtype=object)
 
     spans = (
-        known.select("doc_id", bucket("doc_id").alias("bucket"), pack("text").alias("packed")).unionByName(hits.withColumn("doc_id", F.lit(0)), allowMissingColumns=True)
+        known.mapInPandas(partial(_with_buckets, buckets=buckets), "doc_id long, bucket long, packed binary").unionByName(hits.withColumn("doc_id", F.lit(0)), allowMissingColumns=True)
         .repartition("bucket").sortWithinPartitions("bucket", F.col("hits").isNull())
         .mapInPandas(partial(_offer_strings, parts=parts), "part int, settled boolean, n int, packed binary")
         .repartitionById(parts, "part").mapInPandas(_repeated_spans, "doc_id long, start long, end long")
