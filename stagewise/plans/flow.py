@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagewise.operators import flow, summary
+from stagewise.operators import cleaning, flow, summary, typical
 from stagewise.plans.core import fact
 from stagewise.plans.sql_fragments import FACT_CTE, SLA_DEFAULT, STAGE_POSITION, hund, pct_1dp
 from stagewise.session import output_dir
 from stagewise.sources import sinks
 from stagewise.sources import tables as T
+from stagewise.sources.versions import Versions
 
 
 def stored_fact(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
@@ -36,6 +37,35 @@ FROM fact GROUP BY ALL
 """
 
 
+def selection_typical_times(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Typical and slow times and distinct buyers per saved filter set, from daily summaries stored under ``out``."""
+    out = out or output_dir(spark, "selection_typical_times")
+    sinks.write_table(typical.daily_sketches(fact(spark, data_dir)), f"{out}/daily_sketches")
+    return typical.selection_typical_times(spark.read.parquet(f"{out}/daily_sketches"), T.dashboard_selections(spark, data_dir))
+
+
+def clean_status_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the cleaned status log and the rows set aside as one version under ``out``; return the cleaned log."""
+    out = out or output_dir(spark, "clean_status_log")
+    log = T.status_log(spark, data_dir)
+
+    def write(folder: str) -> None:
+        sinks.write_table(cleaning.unusable_rows(log), f"{folder}/quarantine")
+        sinks.write_table(cleaning.clean_log(log), f"{folder}/status_log")
+
+    return spark.read.parquet(f"{Versions(spark, out).publish(write)}/status_log")
+
+
+CLEAN_STATUS_LOG_SQL = """
+WITH names AS (
+    SELECT unnest(['Received', 'Confirmed', 'Processing', 'Picking', 'Packed', 'Shipped', 'Delivered', 'Backordered', 'Cancelled']) AS name
+)
+SELECT order_id, name AS stage, timestamp, event, notes, min(loaded_at) AS loaded_at, count(*)::BIGINT AS copies
+FROM order_status_log JOIN names ON lower(trim(stage, ' ')) = lower(name)
+WHERE timestamp IS NOT NULL GROUP BY ALL
+"""
+
+
 def ordered_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's four charts as rows in chart order, from one stored fact."""
     return summary.ordered_breakdowns(stored_fact(spark, data_dir, output_dir(spark, "ordered_breakdowns")))

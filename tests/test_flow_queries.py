@@ -4,6 +4,7 @@ import pytest
 
 from stagewise.operators.fact import FACT_COLUMNS
 from stagewise.plans import batch, dashboard, flow, metrics
+from stagewise.sources import tables as T
 from tests.oracle import assert_same
 
 CASES = [
@@ -56,7 +57,7 @@ def test_batch_from_csv_uses_the_latest_order_record_and_keeps_invalid_lines(spa
             LOGS, "A,Received,2024-01-01 00:00:00,stage_entered,", "A,Shipped,2024-01-02 06:00:00,stage_entered,",
             "A,Cancelled,yesterday,cancelled,", "B,Received,2024-01-01 00:00:00,stage_entered,"]),
     )
-    assert batch.run_csv_etl(spark, lines, scratch).published
+    assert batch.run_csv_etl(spark, lines, scratch).fact_rows
     row, = spark.read.parquet(f"{scratch}/{batch.FACT_TABLE}").collect()
     assert (row.order_id, row.priority, row.time_to_ship_hours, row.sla_stage) == ("A", "Critical", 30.0, "Breached")
     bad, = spark.read.parquet(f"{scratch}/quarantine").collect()
@@ -73,3 +74,40 @@ def test_batch_from_csv_returns_a_row_per_order(spark, sf001):
     fact = batch.csv_batch_run(spark, sf001)
     assert fact.columns == list(FACT_COLUMNS)
     assert fact.count() == fact.select("order_id").distinct().count() > 0
+
+
+def test_cleaned_log_and_rows_set_aside_add_up(spark, odd, scratch):
+    from stagewise.operators import cleaning
+
+    assert_same(flow.clean_status_log(spark, odd, scratch), odd, flow.CLEAN_STATUS_LOG_SQL)
+    log = T.status_log(spark, odd)
+    copies = cleaning.clean_log(log).agg({"copies": "sum"}).first()[0]
+    assert copies + cleaning.unusable_rows(log).count() == log.count()
+    # Made-up spellings: only case and plain spaces are mended.
+    stages = [" shipped ", "SHIPPED", "Packing", "", None, "Shipped\t", "ſhipped"]
+    rows = spark.createDataFrame([(s,) for s in stages], "stage string").select(cleaning.mended_stage()).collect()
+    assert [r[0] for r in rows] == ["Shipped", "Shipped", None, None, None, None, None]
+
+
+def test_typical_times_are_within_the_promised_ranks(spark, sf01, scratch):
+    from stagewise.operators import selections as S
+    from stagewise.plans.core import fact
+
+    got = {r.selection_id: r for r in flow.selection_typical_times(spark, sf01, scratch).collect()}
+    kept = S.selected_rows(fact(spark, sf01), T.dashboard_selections(spark, sf01)).toPandas().groupby("selection_id")
+    assert len(got) == T.dashboard_selections(spark, sf01).count()
+    for sid, r in got.items():
+        if sid not in kept.groups:
+            assert tuple(r)[1:] == (0, None, None, None, None, 0)
+            continue
+        rows = kept.get_group(sid)
+        assert r.orders == len(rows) and abs(r.buyers - rows.buyer_name.nunique()) <= max(1, 0.05 * rows.buyer_name.nunique())
+        for name, column in (("ship", "time_to_ship_hours"), ("deliver", "time_to_deliver_hours")):
+            values = sorted(rows[column].dropna())
+            for q, value in ((0.5, r[f"{name}_p50"]), (0.9, r[f"{name}_p90"])):
+                if not values:
+                    assert value is None
+                    continue
+                first, last = values.index(value) + 1, len(values) - values[::-1].index(value)
+                room = 0.01 * len(values) + 1
+                assert first - room <= q * len(values) <= last + room
