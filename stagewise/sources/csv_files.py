@@ -21,7 +21,7 @@ def _text_schema(cols) -> StructType:
     return StructType([StructField(c, StringType()) for c in cols])
 
 
-def _require(path: str) -> None:
+def _require(spark: SparkSession, path: str) -> None:
     if not path_exists(spark, path):
         raise FileNotFoundError(f"input CSV not found: {path}")
 
@@ -32,7 +32,7 @@ def parse_time(col: str):
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed order headers from CSV; a missing path fails before anything is read."""
-    _require(path)
+    _require(spark, path)
     raw = spark.read.options(**CSV_READ_OPTIONS).schema(_text_schema(ORDER_COLUMNS)).csv(path)
     return raw.select(
         *ORDER_COLUMNS[:6],
@@ -44,6 +44,6 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_logs_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed status rows from CSV; empty notes become null."""
-    _require(path)
+    _require(spark, path)
     raw = spark.read.options(**CSV_READ_OPTIONS).schema(_text_schema(LOG_CSV_COLUMNS)).csv(path)
     return raw.select("order_id", "stage", parse_time("timestamp").alias("timestamp"), "event", "notes")

@@ -57,8 +57,7 @@ def test_batch_from_csv_uses_the_latest_order_record_and_keeps_invalid_lines(spa
             LOGS, "A,Received,2024-01-01 00:00:00,stage_entered,", "A,Shipped,2024-01-02 06:00:00,stage_entered,",
             "A,Cancelled,yesterday,cancelled,", "B,Received,2024-01-01 00:00:00,stage_entered,"]),
     )
-    assert batch.run_csv_etl(spark, lines, scratch).fact_rows
-    row, = spark.read.parquet(f"{scratch}/{batch.FACT_TABLE}").collect()
+    row, = spark.read.parquet(f"{batch.run_csv_etl(spark, lines, scratch).folder}/{batch.FACT_TABLE}").collect()
     assert (row.order_id, row.priority, row.time_to_ship_hours, row.sla_stage) == ("A", "Critical", 30.0, "Breached")
     bad, = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert (bad.line_no, bad.reason) == (4, "bad_timestamp")
