@@ -109,8 +109,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS
     """Quality of every row of ``docs``, from its ``text`` alone: ``doc_id, score`` between 0 and 1.
 
     Null and empty texts have no terms; their score is that of examples equally far from everything. Without any
-    labels the score is 0.5. Other columns are ignored, and repeated rows are each scored.
+    labels the score is 0.5. Other columns are ignored, repeated rows are each scored, and an empty
+    table gives no rows.
     """
+    docs = docs.select("doc_id", "text")
     model = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels, per_class))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -143,8 +143,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLAS
     ``score`` lies between 0 and 1 and ``evidence`` lists the nearest examples' ids, nearest first. Only ``text``
     is judged. Null and empty texts, and texts without any telling term, get the share of toxic examples among
     those without terms; without labels every score is 0.5. At most ``per_class`` documents of each class are
-    learned from, so the index that every task receives is bounded.
+    learned from, so the index that every task receives is bounded. Repeated rows are each scored, an empty table
+    gives no rows, and other columns are ignored.
     """
+    docs = docs.select("doc_id", "text")
     sample = F.broadcast(labelled_sample(labels, "toxic", per_class))
     terms = choose_terms(docs.join(sample, F.col("doc_id") == F.col("example_id")))
     vectors = checkpointed(_vectors(docs, terms))
