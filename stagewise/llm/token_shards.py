@@ -1,9 +1,10 @@
 """Write a corpus as binary token shards in training order.
 
-A keyed Feistel network permutes the documents: it maps a document's number to a
-slot in a domain of a power of four, and walks on from slots beyond the last
-number until it meets one within, so that every document gets a slot of its own
-without any sort or count. Ranges of slots become shards. A shard is a flat file
+Rows are numbered by where they lie in their files, which takes one count per file
+and no shuffle. A keyed Feistel network permutes the numbers: it maps one to a slot
+in a domain of a power of four, and walks on from slots beyond the last number until
+it meets one within, so that every row gets a slot of its own whatever its id.
+Ranges of slots become shards. A shard is a flat file
 of records of one fixed length, so a reader can start at any record.
 """
 
@@ -17,11 +18,11 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagewise.llm.bpe import RANK_FILE, SPLIT, read_ranks, rank_table
-from stagewise.llm.shared import documents
+from stagewise.llm.shared import checkpointed, documents
 from stagewise.session import output_dir
 
 RECORD_TOKENS = 1024
@@ -76,27 +77,39 @@ def _write(target: str, docs: Iterator[pd.DataFrame], ranks: bytes, record_token
     store.move(part, path)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``doc_id, text, number`` for every row of a stored table, and how many numbers there are.
+
+    A number is the rows of all earlier files plus the row's place in its own, so a repeated task finds it again.
+    The table of files is broadcast: it has one short row for each file, and the scan keeps the same list in memory.
+    """
+    place = docs.metadataColumn("_metadata")
+    rows = docs.select("doc_id", "text", place["file_path"].alias("stored_in"), place["row_index"].alias("row"))
+    earlier = Window.orderBy("stored_in").rowsBetween(Window.unboundedPreceding, -1)
+    files = checkpointed(
+        rows.groupBy("stored_in").agg((F.max("row") + 1).alias("rows"))
+        .withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))))
+    n = files.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    return rows.join(F.broadcast(files), "stored_in").select(
+        "doc_id", "text", (F.col("before") + F.col("row")).alias("number")), n
+
+
 def write_token_shards(docs: DataFrame, ranks: bytes, folder: str, key: int = 1, record_tokens: int = RECORD_TOKENS,
                        shard_docs: int = SHARD_DOCS) -> DataFrame:
     """Write ``docs(doc_id, text)`` below ``folder`` and return where each document lies.
 
-    Files hold little-endian unsigned integers of 16 bits, or 32 for large vocabularies, in records of
-    ``record_tokens``. Each document is followed by an end token, one above the vocabulary, which also fills a
-    file's last record. The result has ``doc_id, slot, file, first_token, n_tokens`` for every row, and files are
-    written as it is computed. Null texts count as empty. Rows without a ``doc_id`` share the slot after the last;
-    rows with the same one lie next to each other. An empty input writes nothing. ``folder`` can be any location
-    that pyarrow reaches, and must be one that all executors share.
+    ``docs`` is a table as read from Parquet files. Files hold little-endian unsigned integers of 16 bits, or 32 for
+    large vocabularies, in records of ``record_tokens``. Each document is followed by an end token, one above the
+    vocabulary, which also fills a file's last record. The result has ``doc_id, slot, file, first_token, n_tokens``
+    for every row, and files are written as it is computed. Null texts count as empty. Every row has a slot of its
+    own, also if its ``doc_id`` is null or repeated. Other columns are ignored. An empty input writes nothing.
+    ``folder`` can be any location that pyarrow reaches, and must be one that all executors share.
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    n = 0 if low is None else high - low + 1
-    shards = n // shard_docs + 1
+    rows, n = numbered(docs)
 
     @F.pandas_udf("long")
-    def slot(ids: pd.Series) -> pd.Series:
-        out = np.full(len(ids), n, np.int64)
-        known = ids.notna().to_numpy()
-        out[known] = permute(ids[known].to_numpy(np.int64) - low, n, key)
-        return pd.Series(out)
+    def slot(numbers: pd.Series) -> pd.Series:
+        return pd.Series(permute(numbers.to_numpy(np.int64), n, key))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = next((b for b in batches if len(b)), None)
@@ -104,9 +117,9 @@ def write_token_shards(docs: DataFrame, ranks: bytes, folder: str, key: int = 1,
             shard = int(first["shard"].iloc[0])
             yield from _write(f"{folder.rstrip('/')}/shard-{shard:08d}.bin", _with(first, batches), ranks, record_tokens)
 
-    placed = docs.select("doc_id", "text", slot(F.col("doc_id").cast("long")).alias("slot")).withColumn(
+    placed = rows.select("doc_id", "text", slot("number").alias("slot")).withColumn(
         "shard", F.floor(F.col("slot") / shard_docs).cast("int"))
-    return placed.repartitionById(shards + 1, "shard").sortWithinPartitions("slot").mapInPandas(
+    return placed.repartitionById(max(1, -(-n // shard_docs)), "shard").sortWithinPartitions("slot").mapInPandas(
         write, "doc_id long, slot long, file string, first_token long, n_tokens long")
 
 

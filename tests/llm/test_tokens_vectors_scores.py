@@ -25,6 +25,11 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "extra", 1) for i, t in enumerate(texts)], DOCS)
 
 
+def stored(frame, folder):
+    frame.repartition(3).write.parquet(folder)
+    return frame.sparkSession.read.parquet(folder)
+
+
 def library(ranks):
     return tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=bpe.rank_table(ranks), special_tokens={})
 
@@ -58,7 +63,7 @@ def test_permutation_is_one_to_one(n):
 
 def test_token_shards_round_trip(spark, ranks, scratch):
     known = library(ranks)
-    rows = token_shards.write_token_shards(docs(spark, TEXTS), ranks, scratch, record_tokens=16, shard_docs=5).collect()
+    rows = token_shards.write_token_shards(stored(docs(spark, TEXTS), f"{scratch}/in"), ranks, scratch, record_tokens=16, shard_docs=5).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
     assert sorted(r.slot for r in rows) == list(range(len(TEXTS)))
     for r in rows:
@@ -67,7 +72,19 @@ def test_token_shards_round_trip(spark, ranks, scratch):
         assert tokens[: r.n_tokens].tolist() == known.encode_ordinary(TEXTS[r.doc_id] or "")
         assert tokens[r.n_tokens] == known.max_token_value + 1
     assert all(os.path.getsize(f) % 32 == 0 for f in {r.file for r in rows})
-    assert token_shards.write_token_shards(docs(spark, []), ranks, scratch).count() == 0
+    assert token_shards.write_token_shards(stored(docs(spark, []), f"{scratch}/none"), ranks, scratch).count() == 0
+
+
+def test_every_row_has_a_slot_whatever_its_id(spark, ranks, scratch):
+    ids = [None] * 12 + [7] * 12 + [-(2**63), 2**63 - 1, 0, 1_000_000] + list(range(10**12, 10**12 + 12))
+    rows = spark.createDataFrame([(i, f"text {n}", "x", "y") for n, i in enumerate(ids)], "doc_id long, text string, slot string, file string")
+    table = stored(rows, f"{scratch}/in")
+    first, again = (token_shards.write_token_shards(table, ranks, f"{scratch}/{run}", shard_docs=8).collect() for run in "ab")
+    assert sorted(r.slot for r in first) == list(range(40))
+    assert sorted((str(r.doc_id) for r in first)) == sorted(map(str, ids))
+    shards = [r.file for r in first]
+    assert len(set(shards)) == 5 and all(shards.count(f) == 8 for f in set(shards))
+    assert {(r.doc_id, r.slot) for r in first} == {(r.doc_id, r.slot) for r in again}
 
 
 def vectors():
