@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagewise.operators import eta, risk
 from stagewise.operators import fact as FT
-from stagewise.operators import risk
 from stagewise.session import output_dir
 from stagewise.sources import sinks
 from stagewise.sources import tables as T
@@ -35,3 +37,16 @@ def breach_risk_scores(spark: SparkSession, data_dir: str, split: str = SPLIT, o
     risk.learn_breach_risk(past).write().save(f"{out}/breach_model")
     scored = risk.breach_probability(orders.where(F.col("order_date") >= _time(split)), PipelineModel.load(f"{out}/breach_model"))
     return scored.select("order_id", "sla_breached", "breach_probability")
+
+
+def delivery_eta(spark: SparkSession, data_dir: str, as_of: str = SPLIT, out: str | None = None) -> DataFrame:
+    """Tell for every order open at ``as_of`` when it should be delivered.
+
+    Only headers and log rows loaded before ``as_of`` are used. What delivered orders teach is saved to
+    ``out``/remaining_times and read back. ``delivered_at`` is the first delivery in the whole log, for comparison.
+    """
+    out, now = out or output_dir(spark, "delivery_eta"), datetime.fromisoformat(as_of)
+    headers, log = T.order_headers(spark, data_dir), T.status_log(spark, data_dir)
+    sinks.write_table(eta.learn_remaining_times(headers, log.where(F.col("loaded_at") < _time(as_of))), f"{out}/remaining_times")
+    expected = eta.expected_delivery(eta.open_orders(headers, log, now), spark.read.parquet(f"{out}/remaining_times"), now)
+    return expected.select("order_id", "expected_at", "delivered_at")
