@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewise.operators.eventlog import NON_WORK_STAGES
-from stagewise.operators.sequence import DEFAULT_SKEW, SkewConfig, hot_key_slices, sequence
+from stagewise.operators.sequence import DEFAULT_SKEW, SkewConfig, hot_keys, sequence
 
 _INTERVAL_COLUMNS = ["from_stage", "to_stage", "entered_at", "exited_at", "hours_in_stage"]
 
@@ -88,11 +88,11 @@ def ranked_stages(intervals: DataFrame, key: str = "order_id", skew: SkewConfig
     cands = intervals.filter(is_candidate()).withColumn(
         "_hsort", F.coalesce(-F.col("_h"), F.lit(2**62).cast("long"))
     )
-    hot = None if skew is None else hot_key_slices(intervals.select(key, "entered_at"), [key], "entered_at", skew)
+    hot = None if skew is None else hot_keys(intervals, [key], skew)
     if hot is None:
         ranked = cands.withColumn("stage_rank", F.row_number().over(Window.partitionBy(key).orderBy("_hsort", "_rn")))
     else:
-        within = sequence(cands, [key, "_hsort"], ["_rn"], [], "entered_at", skew)
+        within = sequence(cands, [key, "_hsort"], ["_rn"], [], skew)
         counts = cands.groupBy(key, "_hsort").agg(F.count(F.lit(1)).alias("_n"))
         wk = Window.partitionBy(key).orderBy("_hsort").rowsBetween(Window.unboundedPreceding, -1)
         offsets = counts.select(key, "_hsort", F.coalesce(F.sum("_n").over(wk), F.lit(0)).alias("_before"))

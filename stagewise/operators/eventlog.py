@@ -70,7 +70,7 @@ def ranked_logs(log: DataFrame, spec: LogSpec = ORDER_LOG, skew: SkewConfig = DE
     base = log.select(spec.key, spec.stage, spec.ts, *([spec.id_col] if spec.id_col else []))
     base = base.filter(F.col(spec.key).isNotNull()) if spec.key != ORDER_LOG.key else base
     keyed, order = with_log_order(base, spec)
-    seq = sequence(keyed, [spec.key], order, [], spec.ts, skew)
+    seq = sequence(keyed, [spec.key], order, [], skew)
     return seq.select(spec.key, spec.stage, spec.ts, F.col("_rn").cast("int").alias("rn"))
 
 
@@ -105,7 +105,7 @@ def intervals_with_order(log: DataFrame, spec: LogSpec = ORDER_LOG, skew: SkewCo
     if spec.key != ORDER_LOG.key:
         base = base.filter(F.col(spec.key).isNotNull())
     keyed, order = with_log_order(base, spec)
-    seq = sequence(keyed, [spec.key], order, [spec.stage, spec.ts], spec.ts, skew, lowest)
+    seq = sequence(keyed, [spec.key], order, [spec.stage, spec.ts], skew, lowest)
     h = hundredths_of_hour(F.col(spec.ts), F.col(f"_next_{spec.ts}"))
     return seq.select(
         spec.key,

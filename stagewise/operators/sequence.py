@@ -3,10 +3,11 @@
 Status logs are keyed by order, and one standing order can hold a large share
 of all rows. A plain ``Window.partitionBy(key)`` would send every row of such a
 key to one task. Here a key whose row count passes ``SkewConfig.hot_rows`` is
-split into time slices of about ``slice_rows`` rows; the window runs per
+split into slices of about ``slice_rows`` rows; the window runs per
 (key, slice), and a small table of per-slice counts and first rows, with a row
-for each slice, stitches the slices back
-together. Slices are a pure function of each row's time, so every branch of
+for each slice, stitches the slices back together. Slices are cut at sampled
+quantiles of the full row order, so a burst of rows within one minute is spread
+as evenly as a steady flow. The cuts are stored before use, so every branch of
 the plan and every retried task assigns the same slice.
 """
 
@@ -19,10 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _epoch_ntz() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 @dataclass(frozen=True)
 class SkewConfig:
     """When and how finely a hot key is split.
@@ -51,44 +48,47 @@ class SkewConfig:
 DEFAULT_SKEW = SkewConfig()
 
 
-def micros_since_epoch(ts) -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), c)
+def _sampled(df: DataFrame, skew: SkewConfig) -> DataFrame:
+    fraction = skew.sample_fraction
+    return df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction, seed=skew.seed)
 
 
-def hot_key_slices(df: DataFrame, keys: list[str], ts: str, skew: SkewConfig) -> DataFrame | None:
-    """Slice parameters for the hot keys, or None when no key is hot.
+def hot_keys(df: DataFrame, keys: list[str], skew: SkewConfig) -> DataFrame | None:
+    """The hot keys with their sampled rows ``_cnt`` and number of slices ``_k``, or None when no key is hot.
 
     Counts keys in a seeded sample (partially aggregated, so the shuffle
     carries at most one row per sampled key and task). Every key over the
     threshold is split, into slices whose number follows from its own size.
-    There is at most one such key per ``skew.hot_rows`` log rows, and one slice
-    per ``skew.slice_rows``, so Spark will mostly broadcast the two tables, but is free not to. With sampling, a key is taken when its sampled
+    There is at most one such key per ``skew.hot_rows`` log rows, so Spark will mostly broadcast the
+    table, but is free not to. With sampling, a key is taken when its sampled
     count reaches half the expected count at the threshold, so a key at the
     threshold is missed only with negligible probability; keys somewhat below
-    it may be split too, which changes no result. Sampled time bounds are
-    estimates, so ``sequence`` clamps slice numbers into range.
+    it may be split too, which changes no result.
     """
     fraction = skew.sample_fraction
-    sampled = df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction, seed=skew.seed)
     cutoff = skew.hot_rows if fraction >= 1.0 else max(1, math.ceil(skew.hot_rows * fraction / 2))
-    stats = (
-        sampled.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_cnt"),
-            F.min(micros_since_epoch(ts)).alias("_t0"),
-            F.max(micros_since_epoch(ts)).alias("_t1"),
-        )
+    hot = (
+        _sampled(df.select(*keys), skew).groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
         .filter(F.col("_cnt") >= cutoff)
-        .select(
-            *keys,
-            F.coalesce("_t0", F.lit(0)).alias("_t0"),
-            F.coalesce(F.col("_t1") - F.col("_t0") + 1, F.lit(1)).alias("_span"),
-            F.greatest(F.ceil(F.col("_cnt") / (fraction * skew.slice_rows)), F.lit(1)).cast("long").alias("_k"),
-        )
+        .withColumn("_k", F.greatest(F.ceil(F.col("_cnt") / (fraction * skew.slice_rows)), F.lit(1)).cast("long"))
+        .checkpoint()
+    )
+    return None if hot.isEmpty() else hot
+
+
+def slice_cuts(df: DataFrame, keys: list[str], order: list[str], hot: DataFrame, skew: SkewConfig) -> DataFrame:
+    """For each hot key ``_cuts``: the places in the row order at which its second and later slices begin.
+
+    One task orders the sampled rows of a key, by default one in 5,000. Rows that are equal in ``order`` share a slice.
+    """
+    ranked = F.row_number().over(Window.partitionBy(*keys).orderBy("_at")) - 1
+    return (
+        _sampled(df.select(*keys, F.struct(*order).alias("_at")), skew).join(hot, keys)
+        .withColumn("_slice", F.floor(ranked * F.col("_k") / F.col("_cnt")))
+        .groupBy(*keys, "_slice").agg(F.min("_at").alias("_at"))
+        .groupBy(*keys).agg(F.collect_set(F.when(F.col("_slice") > 0, F.col("_at"))).alias("_cuts"))
         .checkpoint()
     )
-    return None if stats.isEmpty() else stats
 
 
 def _whole(w):
@@ -101,21 +101,19 @@ def sequence(
     keys: list[str],
     order: list[str],
     carry: list[str],
-    ts: str,
     skew: SkewConfig = DEFAULT_SKEW,
     lowest: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Number rows within ``keys`` by ``order`` and attach each row's successor.
 
     ``order`` names columns that already sort ascending in the wanted order
-    (null handling made explicit by the caller); ``ts`` must be monotone in that
-    order (it is its first component, with nulls first). Adds ``_rn`` (1-based
+    (null handling made explicit by the caller). Adds ``_rn`` (1-based
     position), ``_has_next`` and ``_next_<c>`` for every ``c`` in ``carry``. Each name in ``lowest`` becomes a column
     with the smallest value of its expression among all rows of the key.
     """
     lowest = lowest or {}
-    slices = hot_key_slices(df, keys, ts, skew) if skew is not None else None
-    if slices is None:
+    hot = hot_keys(df, keys, skew) if skew is not None else None
+    if hot is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         kept = [c for c in df.columns if c not in ("_rn", "_has_next")]
         return df.select(
@@ -124,25 +122,9 @@ def sequence(
             *[F.min(e).over(_whole(w)).alias(name) for name, e in lowest.items()],
         )
 
-    x = df.join(slices, keys, "left").withColumn(
-        "_slice",
-        F.when(F.col("_k").isNull(), F.lit(0))
-        .when(F.col(ts).isNull(), F.lit(-1))
-        .otherwise(
-            # Clamped: times outside the (possibly sampled) bounds go to the end slices,
-            # which keeps slice numbers monotone in time and null times first.
-            F.least(
-                F.greatest(
-                    F.floor(
-                        (micros_since_epoch(ts) - F.col("_t0")).cast("double") / F.col("_span").cast("double")
-                        * F.col("_k").cast("double")
-                    ).cast("long"),
-                    F.lit(0).cast("long"),
-                ),
-                F.col("_k") - 1,
-            )
-        ),
-    ).drop("_t0", "_span")
+    begun = F.size(F.filter("_cuts", lambda cut: cut <= F.struct(*order)))
+    x = df.join(slice_cuts(df, keys, order, hot, skew), keys, "left").withColumn("_hot", F.col("_cuts").isNotNull()).withColumn(
+        "_slice", F.when(F.col("_hot"), begun).otherwise(0)).drop("_cuts")
 
     w = Window.partitionBy(*keys, "_slice").orderBy(*order)
     local = x.withColumn("_lrn", F.row_number().over(w)).withColumn(
@@ -157,7 +139,7 @@ def sequence(
     first = F.min_by(F.struct(*[F.col(c).alias(c) for c in carry]) if carry else F.lit(True),
                      F.struct(*order))
     per_slice = (
-        x.filter(F.col("_k").isNotNull())
+        x.filter("_hot")
         .groupBy(*keys, "_slice")
         .agg(F.count(F.lit(1)).alias("_n"), first.alias("_first"), *[F.min(e).alias(f"_s_{name}") for name, e in lowest.items()])
     )
@@ -181,6 +163,6 @@ def sequence(
             F.when(hot_tail, F.col("_next_first").getField(c)).otherwise(F.col(f"_lnext_{c}")),
         )
     for name in lowest:
-        out = out.withColumn(name, F.when(F.col("_k").isNull(), F.col(f"_l_{name}")).otherwise(F.col(f"_s_{name}")))
-    drop = [f"_{part}_{name}" for part in "ls" for name in lowest] + ["_lrn", "_lnext", "_before", "_next_first", "_slice", "_k"] + [f"_lnext_{c}" for c in carry]
+        out = out.withColumn(name, F.when(F.col("_hot"), F.col(f"_s_{name}")).otherwise(F.col(f"_l_{name}")))
+    drop = [f"_{part}_{name}" for part in "ls" for name in lowest] + ["_lrn", "_lnext", "_before", "_next_first", "_slice", "_hot"] + [f"_lnext_{c}" for c in carry]
     return out.drop(*drop)

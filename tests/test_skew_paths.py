@@ -1,11 +1,15 @@
-"""Hot keys split into time slices must give exactly the unsplit results."""
+"""Hot keys split into slices must give exactly the unsplit results."""
+
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from stagewise.operators import bottleneck as B
 from stagewise.operators import eventlog as E
 from stagewise.operators import fact as FT
-from stagewise.operators.sequence import SkewConfig
+from stagewise.operators.sequence import SkewConfig, hot_keys, slice_cuts
 from stagewise.plans import core
 from stagewise.sources import tables as T
 from tests.oracle import assert_same
@@ -40,9 +44,7 @@ def test_sliced_fact_matches_reference(spark, odd):
 
 
 def test_hot_key_is_split(spark, odd):
-    from stagewise.operators.sequence import hot_key_slices
-
-    slices = hot_key_slices(T.status_log(spark, odd), ["order_id"], "timestamp", TINY).collect()
+    slices = hot_keys(T.status_log(spark, odd), ["order_id"], TINY).collect()
     top = max(slices, key=lambda r: r["_k"])
     assert top["order_id"] == "ORD-000000000" and top["_k"] > 10
 
@@ -55,10 +57,8 @@ def test_partition_count_does_not_change_results(spark, sf001):
 
 
 def test_sampled_detection_splits_and_matches(spark, odd):
-    from stagewise.operators.sequence import hot_key_slices
-
     log = T.status_log(spark, odd)
-    slices = hot_key_slices(log, ["order_id"], "timestamp", SAMPLED).collect()
+    slices = hot_keys(log, ["order_id"], SAMPLED).collect()
     assert [r["order_id"] for r in slices] == ["ORD-000000000"] and slices[0]["_k"] > 5
     _same(E.stage_intervals(log, skew=SAMPLED), E.stage_intervals(log, skew=None))
     _same(E.ranked_logs(log, skew=SAMPLED), E.ranked_logs(log, skew=None))
@@ -70,3 +70,19 @@ def test_sliced_stage_totals_match(spark, odd):
     headers, log = T.order_headers(spark, odd), T.status_log(spark, odd)
     sliced, whole = (FT.fact_with_stages(headers, log, skew).selectExpr("* EXCEPT (stages)", "inline(stages)") for skew in (TINY, None))
     _same(sliced, whole)
+
+
+@pytest.mark.parametrize("skew", [SkewConfig(hot_rows=4000, slice_rows=500, sample_rows=4000), SkewConfig(hot_rows=4000, slice_rows=500, sample_rows=2000)])
+def test_a_burst_in_a_hot_order_is_spread_evenly(spark, skew):
+    # A made-up standing order with nine tenths of its rows in one minute of a year, and a small order beside it.
+    start = datetime(2024, 1, 1)
+    times = [start + timedelta(milliseconds=7 * i) for i in range(7200)] + [start + timedelta(hours=11 * i) for i in range(700)] + [None] * 100
+    rows = [("standing", E.PLAN_STAGES[i % 7], t) for i, t in enumerate(times)] + [("small", "Received", start), ("small", None, None)]
+    log = spark.createDataFrame(rows, "order_id string, stage string, timestamp timestamp_ntz")
+    keyed, order = E.with_log_order(log)
+    cuts = slice_cuts(keyed, ["order_id"], order, hot_keys(log, ["order_id"], skew), skew)
+    place = F.size(F.filter("_cuts", lambda cut: cut <= F.struct(*order)))
+    sizes = Counter(r[0] for r in keyed.join(cuts, "order_id").select(place).collect())
+    assert len(sizes) >= 15 and max(sizes.values()) < 800
+    _same(E.stage_intervals(log, skew=skew), E.stage_intervals(log, skew=None))
+    _same(E.ranked_logs(log, skew=skew), E.ranked_logs(log, skew=None))
