@@ -23,7 +23,6 @@ from stagewise.llm.shared import LETTERS, checkpointed, documents
 from stagewise.sources.tables import read_table
 
 PER_CLASS = 2000
-TERMS = 512
 NEIGHBOURS = 15
 BLOCK = 64
 PRIOR_WEIGHT = 1.0
@@ -54,8 +53,8 @@ def term_counts(text: str | None) -> dict[str, int]:
     return counts | {term + "+": counts[term] for term in several}
 
 
-def choose_terms(examples: DataFrame, most: int = TERMS) -> list[str]:
-    """The terms that mark the toxic texts of ``examples(text, example_label)`` most clearly."""
+def choose_terms(examples: DataFrame) -> list[str]:
+    """All terms that clearly mark the toxic texts of ``examples(text, example_label)``; the examples bound their number."""
 
     def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -73,8 +72,8 @@ def choose_terms(examples: DataFrame, most: int = TERMS) -> list[str]:
     error = F.sqrt(1 / (F.col("pos") + 0.5) + 1 / (F.col("neg") + 0.5))
     share = F.col("pos") / max(total.pos, 1)
     best = counts.where((F.col("term") != "") & (apart >= CLEAR * error) & (apart >= float(np.log(FACTOR)))
-                        & (share >= COMMON)).withColumn("gap", share - F.col("neg") / max(total.neg, 1))
-    return sorted(r.term for r in best.orderBy(F.desc("gap"), "term").limit(most).collect())
+                        & (share >= COMMON))
+    return sorted(r.term for r in best.select("term").collect())
 
 
 class ExampleIndex:
