@@ -158,13 +158,15 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     ``docs`` are kept. If rows share a ``doc_id``, all of them follow the one taken in most passes.
     """
     plan = (
-        _planned(docs, **options).where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.max(F.struct(F.size("places").alias("n"), "places"))["places"].alias("_places"))
+        _planned(docs, **options).where("taken > 0").groupBy("doc_id")
+        .agg(F.max(F.struct(F.size("places").alias("n"), "places"))["places"].alias("places"))
+        .select(F.col("doc_id").alias("id"), "places")
     )
+    # Whole rows travel as one column, so that their names cannot clash with those used here.
+    rows = docs.select(F.col("doc_id").alias("key"), F.struct("*").alias("row"))
     return (
-        docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]))
-        .withColumn("_place", F.explode("_places")).orderBy("_place", "_id")
-        .drop("_id", "_places", "_place")
+        rows.join(plan, F.col("key").eqNullSafe(F.col("id")))
+        .withColumn("place", F.explode("places")).orderBy("place", "id").select("row.*")
     )
 
 
