@@ -4,11 +4,16 @@ import contextlib
 import io
 import re
 
+from stagewise.operators import eventlog as E
 from stagewise.operators import selections as S
+from stagewise.operators.sequence import SkewConfig
 from stagewise.plans import analysis, core
 from stagewise.plans import metrics as Q
 from stagewise.sources import tables as T
 
+# Splits the standing order of the smallest tables.
+SPLIT = SkewConfig(hot_rows=40, slice_rows=25)
+
 
 def _plan(df) -> str:
     out = io.StringIO()
@@ -36,6 +41,11 @@ def test_ranked_stages_reuses_the_interval_partitioning(spark, sf001):
     assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 1
 
 
+def test_a_hot_order_is_shuffled_once_and_only_in_slices(spark, sf001):
+    keys = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", _plan(E.stage_intervals(T.status_log(spark, sf001), skew=SPLIT)))
+    assert len(keys) == 1 and "_slice" in keys[0]
+
+
 def test_open_orders_need_no_window(spark, sf001):
     for df in (analysis.open_orders_snapshot(spark, sf001), analysis.sla_at_risk_orders(spark, sf001)):
         assert "Window" not in _plan(df)
