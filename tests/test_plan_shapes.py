@@ -4,6 +4,7 @@ import contextlib
 import io
 import re
 
+from stagewise.operators import bottleneck as B
 from stagewise.operators import eventlog as E
 from stagewise.operators import selections as S
 from stagewise.operators.sequence import SkewConfig
@@ -46,6 +47,14 @@ def test_a_hot_order_is_shuffled_once_and_only_in_slices(spark, sf001):
     assert len(keys) == 1 and "_slice" in keys[0]
 
 
+def test_ranking_a_hot_order_shuffles_the_log_once(spark, sf001):
+    ranked = B.ranked_stages(E.intervals_with_order(T.status_log(spark, sf001), skew=SPLIT), skew=SPLIT)
+    keys = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", _plan(ranked))
+    # One shuffle of the log and one of the hot order's stored candidates.
+    assert len(keys) == 2 and all("_slice" in k for k in keys)
+    assert len(_log_read_schemas(_plan(ranked))) == 1
+
+
 def test_open_orders_need_no_window(spark, sf001):
     for df in (analysis.open_orders_snapshot(spark, sf001), analysis.sla_at_risk_orders(spark, sf001)):
         assert "Window" not in _plan(df)
