@@ -4,9 +4,14 @@ import contextlib
 import io
 import re
 
+import pytest
+
+from stagewise.operators import analysis as analysis_ops
 from stagewise.operators import bottleneck as B
 from stagewise.operators import eventlog as E
+from stagewise.operators import fact as FT
 from stagewise.operators import selections as S
+from stagewise.operators import timeline as TL
 from stagewise.operators.sequence import SkewConfig
 from stagewise.plans import analysis, core
 from stagewise.plans import metrics as Q
@@ -47,6 +52,21 @@ def test_a_hot_order_is_shuffled_once_and_only_in_slices(spark, sf001):
     assert len(keys) == 1 and "_slice" in keys[0]
 
 
+def _shuffles(plan: str) -> list[tuple[str, str]]:
+    """The columns of every shuffle by hash and the operator whose rows it moves."""
+    keys = dict(re.findall(r"\((\d+)\) Exchange\nInput[^\n]*\nArguments: hashpartitioning\(([^)]*)\)", plan))
+    return [(columns, _first_child(plan, f" Exchange ({number})")) for number, columns in keys.items()]
+
+
+@pytest.mark.parametrize("query", [
+    analysis_ops.approx_stage_dwell_quantiles, analysis_ops.out_of_order_stages, B.bottleneck_candidates, B.bottleneck_stages,
+    B.bottleneck_stages_extended, TL.total_active_hours, FT.summary_from_intervals,
+])
+def test_only_aggregates_of_a_hot_order_meet_in_one_task(spark, sf001, query):
+    log, *rest = _shuffles(_plan(query(E.intervals_with_order(T.status_log(spark, sf001), skew=SPLIT))))
+    assert "_slice" in log[0] and all("Aggregate" in rows for _, rows in rest)
+
+
 def test_ranking_a_hot_order_shuffles_the_log_once(spark, sf001):
     ranked = B.ranked_stages(E.intervals_with_order(T.status_log(spark, sf001), skew=SPLIT), skew=SPLIT)
     keys = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", _plan(ranked))
