@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagewise.session import output_dir
+
 SIGNALS = ("priority", "fulfillment_team", "region", "product_category")
 FEATURES = 1 << 12
 
@@ -28,6 +30,8 @@ def learn_breach_risk(shipped: DataFrame) -> PipelineModel:
     """Fit a model to past shipments, given with their header columns and ``sla_breached`` (0 or 1; null rows are left out).
 
     One half of an order with each outcome and no known values is added, so the model also exists without any past.
+    A fitted model holds on to its session, which Spark cannot send to tasks once any job of the session has observed
+    its rows. The model is therefore stored and read back, which leaves only what was learned.
     """
     signals = _signals()
     # As many rows as the values have combinations, whatever the number of shipments.
@@ -35,10 +39,13 @@ def learn_breach_risk(shipped: DataFrame) -> PipelineModel:
         F.count("*").cast("double").alias("weight")).coalesce(1)
     prior = shipped.sparkSession.createDataFrame([(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
     names = [*SIGNALS, "tier_of_team"]
-    return Pipeline(stages=[
+    fitted = Pipeline(stages=[
         FeatureHasher(inputCols=names, outputCol="features", numFeatures=FEATURES),
         LogisticRegression(weightCol="weight", regParam=1e-5, standardization=False, maxIter=50),
     ]).fit(counted.unionByName(prior.coalesce(1), allowMissingColumns=True).coalesce(1))
+    path = output_dir(shipped.sparkSession, "breach_model")
+    fitted.save(path)
+    return PipelineModel.load(path)
 
 
 def breach_probability(orders: DataFrame, model: PipelineModel) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stagewise.operators import eta, risk
 from stagewise.plans import forecast
+from stagewise.sources import sinks
 from stagewise.sources import tables as T
 
 SCHEMA = "priority string, fulfillment_team string, region string, product_category string, sla_breached int"
@@ -37,6 +38,13 @@ def test_breach_risk_of_null_and_unseen_values(spark, past, low, high):
     assert low <= scores[0] <= high and all(0 <= s <= 1 for s in scores)
 
 
+def test_a_learned_model_scores_orders_after_a_table_was_written(spark, scratch):
+    sinks.write_table(spark.range(3), f"{scratch}/rows")
+    order = spark.createDataFrame([("Critical", "Team A", None, None, 1)], SCHEMA)
+    scores = risk.breach_probability(order, risk.learn_breach_risk(order)).collect()
+    assert len(scores) == 1 and 0.5 < scores[0].breach_probability <= 1
+
+
 def test_expected_deliveries_beat_the_mean_time_and_ignore_later_rows(spark, sf01, scratch):
     expected = forecast.delivery_eta(spark, sf01, out=f"{scratch}/eta").cache()
     headers, log, now = T.order_headers(spark, sf01), T.status_log(spark, sf01), datetime(2024, 5, 1)
